@@ -31,7 +31,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         if s.dtype == object and len(s.dropna()) and isinstance(s.dropna().iloc[0], decimal.Decimal):
             out[c] = s.map(lambda x: None if x is None else float(x)).astype("float64")
         elif pd.api.types.is_bool_dtype(s) or (s.dtype == object and len(s.dropna()) and isinstance(s.dropna().iloc[0], (bool, np.bool_))):
-            out[c] = s.map(lambda x: None if x is None or (isinstance(x, float) and np.isnan(x)) else int(bool(x)))
+            out[c] = s.map(lambda x: np.nan if pd.isna(x) else float(bool(x))).astype("float64")
         elif pd.api.types.is_numeric_dtype(s):
             out[c] = s.astype("float64")
         elif pd.api.types.is_datetime64_any_dtype(s):
