@@ -67,3 +67,27 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the work folder for one run."""
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors' Python workers.
+
+    Where the package is installed on every node this is unnecessary, but
+    harmless: a zip of the package is added once per application with
+    ``addPyFile``.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_path(spark, "package")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "cardwatch"), "zip", os.path.dirname(pkg_dir), "cardwatch")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
