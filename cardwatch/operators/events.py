@@ -91,25 +91,26 @@ def quarantine_summary(classified: DataFrame) -> DataFrame:
     return out.select("ingest_date", "reason", "rejected", (F.col("rejected") / F.col("_all")).alias("share"))
 
 
-def stored_transactions(valid: DataFrame) -> DataFrame:
+def stored_transactions(valid: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """One row per (transaction_id, event_ts): the valid message arriving last wins.
 
     Arrival order is (ingest_ts, kafka_partition, msg_offset); copies of a
     message change nothing. Amount is the JSON number rounded to cents.
     """
-    v = F.col("_v")
+    cents = F.col("amount_cents") if "amount_cents" in valid.columns else wire.number_as_decimal(F.col("_v"), "amount")
     rows = valid.select(
         "transaction_id", "user_id", "event_ts",
-        wire.number_as_decimal(v, "amount").alias("amount"),
+        cents.alias("amount"),
         "merchant_id", "merchant_cat", "country", "device_id", "ip_address", "is_fraud",
         F.struct("ingest_ts", "kafka_partition", "msg_offset").alias("_arrival"))
     latest = rows.groupBy("transaction_id", "event_ts").agg(
         F.max_by(F.struct("user_id", "amount", "merchant_id", "merchant_cat", "country", "device_id",
-                          "ip_address", "is_fraud"), "_arrival").alias("_r"))
-    return latest.select("transaction_id", "_r.user_id", "event_ts", "_r.amount", "_r.merchant_id",
-                         "_r.merchant_cat", "_r.country", "_r.device_id", "_r.ip_address",
-                         F.col("_r.is_fraud").cast("int").alias("is_fraud"),
-                         F.to_date("event_ts").alias("event_date"))
+                          "ip_address", "is_fraud", "_arrival"), "_arrival").alias("_r"))
+    out = latest.select("transaction_id", "_r.user_id", "event_ts", "_r.amount", "_r.merchant_id",
+                        "_r.merchant_cat", "_r.country", "_r.device_id", "_r.ip_address",
+                        F.col("_r.is_fraud").cast("int").alias("is_fraud"),
+                        F.to_date("event_ts").alias("event_date"), F.col("_r._arrival").alias("arrival"))
+    return out if keep_arrival else out.drop("arrival")
 
 
 def late_event_audit(classified: DataFrame, bucket: str = "minute") -> DataFrame:
