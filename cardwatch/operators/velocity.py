@@ -32,22 +32,18 @@ def _day_num(ts: str) -> Column:
 
 def _kind_rows(rows: DataFrame, ts: str, halo_micros: int | None, shifted_days: int | None,
                shifted_kind: int = 2) -> DataFrame:
-    """Union of own rows, the previous day's halo and a shifted copy."""
-    own = rows.select("*", _day_num(ts).alias("_part"), F.lit(0).alias("_kind"), micros(ts).alias("_pos"))
-    parts = [own]
+    """Own rows, the next day's halo copy and a shifted copy, generated from one scan."""
+    pos = micros(ts)
+    part = F.floor(pos / F.lit(DAY)).cast("long")
+    copies = [F.struct(F.lit(0).alias("_kind"), part.alias("_part"), pos.alias("_pos"))]
     if halo_micros:
-        halo = (own.filter(F.col("_pos") >= (F.col("_part") + 1) * F.lit(DAY) - F.lit(halo_micros))
-                .withColumn("_part", F.col("_part") + 1).withColumn("_kind", F.lit(1)))
-        parts.append(halo)
+        in_halo = pos >= (part + 1) * F.lit(DAY) - F.lit(halo_micros)
+        copies.append(F.when(in_halo, F.struct(F.lit(1).alias("_kind"), (part + 1).alias("_part"), pos.alias("_pos"))))
     if shifted_days:
-        moved = (own.withColumn("_part", F.col("_part") + shifted_days)
-                 .withColumn("_kind", F.lit(shifted_kind))
-                 .withColumn("_pos", F.col("_pos") + F.lit(shifted_days * DAY)))
-        parts.append(moved)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        copies.append(F.struct(F.lit(shifted_kind).alias("_kind"), (part + shifted_days).alias("_part"),
+                               (pos + F.lit(shifted_days * DAY)).alias("_pos")))
+    out = rows.select("*", F.explode(F.filter(F.array(*copies), lambda c: c.isNotNull())).alias("_copy"))
+    return out.select(*rows.columns, "_copy._kind", "_copy._part", "_copy._pos")
 
 
 def _when_kind(kinds, value) -> Column:
