@@ -37,3 +37,17 @@ def default_as_of(df: DataFrame, ts: str, as_of=None) -> Column:
     if isinstance(as_of, Column):
         return as_of
     return F.lit(as_of).cast("timestamp")
+
+
+def time_slice(df: DataFrame, ts: str, as_of, back_micros: int, until_micros: int = 0,
+               key: str | None = None, keys=None) -> DataFrame:
+    """Rows with as_of - back <= ts <= as_of - until, optionally for some keys only."""
+    from pyspark.sql import functions as F
+
+    t = default_as_of(df, ts, as_of)
+    lo = F.timestamp_micros(micros(t) - F.lit(back_micros))
+    hi = F.timestamp_micros(micros(t) - F.lit(until_micros))
+    out = df.filter((F.col(ts) >= lo) & (F.col(ts) <= hi))
+    if key is not None and keys is not None:
+        out = out.filter(F.col(key).isin(list(keys)))
+    return out

@@ -244,3 +244,21 @@ def test_rejects_and_valid_partition_the_input(spark, sf001):
     c = E.classify_events(read_table(spark, sf001, "payment_events"), keep=("kafka_partition", "msg_offset", "ingest_ts"))
     total = c.count()
     assert E.valid_events(c).count() + E.quarantine_events(c).count() == total
+
+
+def test_stratified_sample_is_exact(spark):
+    from cardwatch.operators.sampling import stratified_sample
+    df = spark.createDataFrame([(i, 1 if i % 10 == 0 else 0) for i in range(1000)], "id int, y int")
+    s = stratified_sample(df, "y", 200).toPandas()
+    assert len(s) == 200 and (s.y == 1).sum() == 20
+    again = stratified_sample(df.repartition(7), "y", 200).toPandas()
+    assert sorted(s.id) == sorted(again.id)
+
+
+def test_time_slice_is_inclusive(spark):
+    from cardwatch.functions.timecols import HOUR, time_slice
+    led = ledger_rows(spark, [("a", "u", T0, 1), ("b", "u", T0 - dt.timedelta(hours=1), 1),
+                              ("c", "v", T0 - dt.timedelta(hours=1, microseconds=1), 1)])
+    got = sorted(r["transaction_id"] for r in time_slice(led, "event_ts", None, HOUR).collect())
+    assert got == ["a", "b"]
+    assert [r["transaction_id"] for r in time_slice(led, "event_ts", None, 2 * HOUR, key="user_id", keys=["v"]).collect()] == ["c"]
