@@ -324,3 +324,38 @@ def device_sharing(ledger: DataFrame, user: str = "user_id", device: str = "devi
     return out.select(device, "user_degree", "fraud_edges",
                       (F.col("fraud_edges") / F.col("user_degree")).alias("fraud_rate"),
                       (F.col("user_degree") > 3).cast("int").alias("is_shared_device"), "txn_count")
+
+
+def payment_bursts(ledger: DataFrame, small: float = 50.0, gap_seconds: float = 5.0, min_payments: int = 20,
+                   user: str = "user_id", device: str = "device_id", ts: str = "event_ts",
+                   tiebreak: str = "transaction_id") -> DataFrame:
+    """Runs of small payments by one user on one device, each within ``gap_seconds`` of the last.
+
+    A burst is a maximal run, in (ts, tiebreak) order, of a user's payments
+    below ``small`` on one device whose consecutive gaps are at most
+    ``gap_seconds``; bursts of at least ``min_payments`` are returned, the
+    shape of card testing. Runs are found per user, device and UTC day (the
+    previous active day's last payment is carried in), and segments that
+    continue across midnight are joined from the much smaller segment table.
+    """
+    rows = ledger.filter(F.col(device).isNotNull() & (F.col("amount") < small)).select(
+        user, device, ts, tiebreak, "amount", "is_fraud", _day_num(ts).alias(DAY_NUM))
+    w = Window.partitionBy(user, device, DAY_NUM).orderBy(ts, tiebreak)
+    daily = rows.groupBy(user, device, DAY_NUM).agg(F.max(ts).alias("_last"))
+    carry = daily.select(user, device, DAY_NUM,
+                         F.lag("_last").over(Window.partitionBy(user, device).orderBy(DAY_NUM)).alias("_carry"))
+    out = rows.withColumn("_prev", F.lag(ts).over(w)).join(carry, [user, device, DAY_NUM], "left")
+    prev = F.coalesce("_prev", "_carry")
+    gap = (micros(ts) - micros(prev)).cast("double") / 1e6
+    out = out.withColumn("_new", prev.isNull() | (gap > gap_seconds))
+    out = out.withColumn("_seg", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    segs = out.groupBy(user, device, DAY_NUM, "_seg").agg(
+        F.min(ts).alias("_start"), F.max(ts).alias("_end"), F.count(F.lit(1)).alias("_n"),
+        F.sum("amount").alias("_amt"), F.count(F.when(F.col("is_fraud") == 1, 1)).alias("_fraud"),
+        F.min_by("_new", F.struct(ts, tiebreak)).alias("_opens"))
+    sw = Window.partitionBy(user, device).orderBy("_start").rowsBetween(Window.unboundedPreceding, 0)
+    segs = segs.withColumn("_run", F.sum(F.col("_opens").cast("int")).over(sw))
+    runs = segs.groupBy(user, device, "_run").agg(
+        F.min("_start").alias("burst_start"), F.max("_end").alias("burst_end"), F.sum("_n").alias("payments"),
+        F.sum("_amt").alias("total_amount"), F.sum("_fraud").alias("fraud_payments"))
+    return runs.filter(F.col("payments") >= min_payments).drop("_run")

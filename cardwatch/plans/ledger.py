@@ -241,3 +241,21 @@ SELECT device_id, count(*) AS user_degree, count(*) FILTER (WHERE label = 1) AS
        CAST(count(*) > 3 AS INT) AS is_shared_device, sum(n) AS txn_count
 FROM e GROUP BY device_id
 """
+
+
+def card_testing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of at least 20 payments under 50, at most 5 s apart, by one user on one device."""
+    return V.payment_bursts(ledger(spark, data_dir)).select(
+        "user_id", "device_id", "burst_start", "burst_end", "payments", "total_amount", "fraud_payments")
+
+
+CARD_TESTING_BURSTS_SQL = f"""
+WITH {_T},
+s AS (SELECT *, lag(ts) OVER (PARTITION BY user_id, device_id ORDER BY ts, transaction_id) AS prev
+      FROM t WHERE device_id IS NOT NULL AND amount < 50),
+g AS (SELECT *, sum(CASE WHEN prev IS NULL OR (epoch_us(ts) - epoch_us(prev)) / 1e6 > 5 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id, device_id ORDER BY ts, transaction_id) AS run FROM s)
+SELECT user_id, device_id, min(ts) AS burst_start, max(ts) AS burst_end, count(*) AS payments,
+       sum(amount) AS total_amount, count(*) FILTER (WHERE is_fraud = 1) AS fraud_payments
+FROM g GROUP BY user_id, device_id, run HAVING count(*) >= 20
+"""

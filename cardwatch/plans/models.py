@@ -79,16 +79,26 @@ def serving_vocabulary(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(w, i) for i, w in enumerate(SERVING_VOCABULARY)], "value string, code int")
 
 
+_TRAINED: dict[tuple[str, str], T.CVResult] = {}
+
+
 def train_event(spark: SparkSession, data_dir: str, preset: dict | None = None) -> T.CVResult:
     """Five-fold training of the event model; the last fold's model is saved with its codes."""
     rows = ledger_features(spark, data_dir).filter(F.col("is_fraud").isNotNull())
     res = T.cross_validate(rows, MODEL_FEATURES, "is_fraud", EVENT_IDS, preset or T.EVENT_PRESET,
                            smote_id="transaction_id")
-    T.save_model(res.models[-1], model_dir(spark, "event", data_dir), MODEL_FEATURES, serving_vocabulary(spark),
-                 {"version": MODEL_VERSION})
+    path = model_dir(spark, "event", data_dir)
+    T.save_model(res.models[-1], path, MODEL_FEATURES, serving_vocabulary(spark), {"version": MODEL_VERSION})
+    _TRAINED[(spark.sparkContext.applicationId, path)] = res
     return res
 
 
+def trained_event(spark: SparkSession, data_dir: str) -> T.CVResult:
+    """The event model trained in this application, training it if needed."""
+    res = _TRAINED.get((spark.sparkContext.applicationId, model_dir(spark, "event", data_dir)))
+    return res if res is not None else train_event(spark, data_dir)
+
+
 def train_event_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold and pooled average precision of the cross-validated event model."""
     return train_event(spark, data_dir).metrics
@@ -132,7 +142,7 @@ def global_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every stored transaction before and after saving and reloading the event model."""
-    res = train_event(spark, data_dir)
+    res = trained_event(spark, data_dir)
     path = model_dir(spark, "event", data_dir)
     rows = ledger_features(spark, data_dir)
     before = score(res.models[-1], rows, MODEL_FEATURES, EVENT_IDS).select(*EVENT_IDS, F.col("raw_probability").alias("score_before"))

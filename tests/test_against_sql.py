@@ -9,7 +9,7 @@ CASES = [
     (ledger, n) for n in ["transaction_velocity", "unusual_transactions", "trailing_counts", "amount_zscore",
                           "time_since_last_txn", "recent_activity", "daily_totals", "historical_baseline",
                           "velocity_flags", "user_hourly_stats", "sliding_velocity", "latest_features",
-                          "device_sharing_ledger"]
+                          "device_sharing_ledger", "card_testing_bursts"]
 ] + [
     (topic, n) for n in ["classify_events", "valid_events", "quarantine_summary", "late_event_audit",
                          "stored_transactions"]

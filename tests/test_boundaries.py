@@ -262,3 +262,13 @@ def test_time_slice_is_inclusive(spark):
     got = sorted(r["transaction_id"] for r in time_slice(led, "event_ts", None, HOUR).collect())
     assert got == ["a", "b"]
     assert [r["transaction_id"] for r in time_slice(led, "event_ts", None, 2 * HOUR, key="user_id", keys=["v"]).collect()] == ["c"]
+
+
+def test_burst_across_midnight_is_one_run(spark):
+    start = dt.datetime(2025, 6, 10, 23, 59, 0)
+    rows = [(f"b{i}", "u", start + dt.timedelta(seconds=3 * i), 5, None, None, None, "dev") for i in range(30)]
+    rows += [("x", "u", start + dt.timedelta(seconds=3 * 30 + 60), 5, None, None, None, "dev")]
+    rows += [("big", "u", start + dt.timedelta(seconds=1), 500, None, None, None, "dev")]
+    out = V.payment_bursts(ledger_rows(spark, rows)).collect()
+    assert len(out) == 1 and out[0]["payments"] == 30
+    assert out[0]["burst_start"] == start and out[0]["burst_end"] == start + dt.timedelta(seconds=87)
