@@ -216,3 +216,50 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, _ = X.forest_nodes(spark, path)
     imp = X.gain_importance(nodes, features)
     return spark.createDataFrame(imp, "feature string, mean_gain double, splits long, rank int")
+
+
+_CODES = """codes(code, word) AS (VALUES (0, 'AE'), (1, 'IN'), (2, 'SG'), (3, 'US'), (4, 'XX'), (5, 'crypto'),
+    (6, 'electronics'), (7, 'grocery'), (8, 'restaurant'), (9, 'travel'), (10, 'unknown'), (11, 'utility'))"""
+
+
+def _model_features_sql() -> str:
+    from cardwatch.plans.ledger import TRANSACTION_VELOCITY_SQL
+    vel = ", ".join(f"CAST(coalesce(v.{c}, 0) AS DOUBLE) AS {c}" for c in
+                    ["txn_count_10m", "total_amount_10m", "velocity_ratio", "amount_spike_ratio",
+                     "unique_merchants_10m", "unique_countries_10m", "txn_count_1h"])
+    return f"""
+WITH v AS ({TRANSACTION_VELOCITY_SQL}),
+l AS (SELECT transaction_id, event_ts AT TIME ZONE 'UTC' AS event_ts, merchant_cat, country FROM txn_ledger),
+{_CODES}
+SELECT v.transaction_id, v.event_ts,
+       CASE WHEN v.amount > -1 THEN ln(1 + CAST(v.amount AS DOUBLE)) END AS log_amount,
+       CAST(v.amount = floor(v.amount) AS INT) AS amount_rounded, CAST(v.amount < 10 AS INT) AS is_micro_txn,
+       hour(v.event_ts) AS hour_of_day, isodow(v.event_ts) - 1 AS day_of_week,
+       CAST(isodow(v.event_ts) - 1 >= 5 AS INT) AS is_weekend,
+       CAST(hour(v.event_ts) >= 22 OR hour(v.event_ts) <= 6 AS INT) AS is_night,
+       coalesce((SELECT code FROM codes WHERE word = l.merchant_cat), 10) AS merchant_cat_enc,
+       coalesce((SELECT code FROM codes WHERE word = l.country), 4) AS country_enc,
+       {vel}
+FROM v JOIN l ON l.transaction_id = v.transaction_id AND l.event_ts = v.event_ts
+"""
+
+
+MODEL_FEATURES_SQL = _model_features_sql()
+
+TRAINING_EXPORT_SQL = """
+WITH t AS (SELECT transaction_id, user_id, event_ts AT TIME ZONE 'UTC' AS ts, amount, merchant_cat, country, is_fraud
+           FROM txn_ledger),
+a AS (SELECT max(ts) AS as_of FROM t),
+r AS (SELECT t.* FROM t, a WHERE ts BETWEEN as_of - INTERVAL 30 DAY AND as_of)
+SELECT r.transaction_id, r.user_id, r.ts AS event_ts, r.amount, r.merchant_cat, r.country,
+       CAST(coalesce(r.is_fraud, 0) AS INT) AS is_fraud,
+       (SELECT count(*) FROM t WHERE t.user_id = r.user_id AND t.ts >= date_trunc('minute', r.ts)
+          AND t.ts < date_trunc('minute', r.ts) + INTERVAL 10 MINUTE) AS txn_count_10m,
+       (SELECT coalesce(sum(amount), 0) FROM t WHERE t.user_id = r.user_id AND t.ts >= date_trunc('minute', r.ts)
+          AND t.ts < date_trunc('minute', r.ts) + INTERVAL 10 MINUTE) AS total_amount_10m,
+       (SELECT count(DISTINCT merchant_cat) FROM t WHERE t.user_id = r.user_id AND t.ts >= date_trunc('minute', r.ts)
+          AND t.ts < date_trunc('minute', r.ts) + INTERVAL 10 MINUTE) AS unique_merchants_10m,
+       (SELECT count(DISTINCT country) FROM t WHERE t.user_id = r.user_id AND t.ts >= date_trunc('minute', r.ts)
+          AND t.ts < date_trunc('minute', r.ts) + INTERVAL 10 MINUTE) AS unique_countries_10m
+FROM r
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, duck
-from cardwatch.plans import cards, drift, ledger, requests, scores, topic
+from cardwatch.plans import cards, drift, ledger, models, requests, scores, topic
 
 CASES = [
     (ledger, n) for n in ["transaction_velocity", "unusual_transactions", "trailing_counts", "amount_zscore",
@@ -24,6 +24,8 @@ CASES = [
                          "label_encode", "graph_edges", "graph_vertices", "device_fraud_rate", "graph_features"]
 ] + [
     (drift, n) for n in ["psi", "drift_report", "hourly_drift"]
+] + [
+    (models, n) for n in ["model_features", "training_export"]
 ]
 
 
