@@ -124,6 +124,8 @@ def example_pages() -> list[str]:
             f"<header><p>{other(size)}</p></header><main><p>{main(size)}</p><ul><li><a href='#'>{main(2)}</a> {main(size)}</li></ul>"
             f"<section class='comments'><p>{other(size)}</p></section></main><aside><p>{other(size)}</p></aside>",
             f"<div id='cookie-notice'>{other(size)}</div><article><p>{main(size)}</p><form><p>{other(size)}</p></form></article>",
+            f"<article><p>{main(60 + size)}</p><div class='promo'>{other(size)}</div><p>{main(60)}</p></article><footer>{other(size)}</footer>",
+            f"<div><p>{main(60 + size)}</p></div><aside><p>{other(size)}</p></aside><div><p>{main(50)}</p></div><footer>{other(size)}</footer>",
             # Without elements that tell, long blocks with few links are the article, as is what stands between them.
             f"<div><p>{main(40 + size)}</p><p>{main(size)}</p><p>{main(40 + size)}</p></div>",
             f"<div>{items(8)}</div><div><p>{main(30 + size)}</p><p>{main(25)}</p></div><div><a href='#'>{other(4)}</a></div><div>{items(5)}</div>",
