@@ -7,9 +7,11 @@ equal fragments name all candidate pairs, however common single shingles are.
 Whether a pair is similar is then counted fragment by fragment and summed.
 
 Equal sets are one class from the start. A class is first compared with one
-partner that shares most fragments with it; only classes that are still apart
-and share a fragment are compared in full, so a large group of near copies
-costs about one comparison for each member.
+partner that shares most fragments with it, so a large group of near copies
+costs about one comparison for each member. Classes that are still apart and
+share a fragment are compared by sketches, a byte for each of about as many
+fragments as a set has shingles. Sketches that differ in more places than a
+similar pair can have differences rule a pair out before it leaves the task.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ SPARE = 2
 # Ranges of fragment hashes that are compared apart, and fragments in which overlaps are counted.
 PARTS = 256
 OVERLAP_PARTS = 4
+# Sets with the same fragment that one task compares; more are dealt out in pairs of blocks.
+BLOCK = 2000
 
 
 @lru_cache
@@ -151,8 +155,59 @@ def shared_fragments(cells: pa.Table) -> pa.Table:
     return pa.table({"key": keys[often].view(np.int64), "node": nodes[often]})
 
 
+def sketches(found: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """A byte for the content of each of 2**k fragments of a set, at most as many as it has shingles."""
+    size = np.diff(first)
+    bits = np.log2(np.maximum(size, 1)).astype(np.uint64)
+    edges = np.concatenate([[0], np.cumsum(1 << bits.astype(np.int64))])
+    text = np.repeat(np.arange(len(size)), size)
+    place = edges[text] + ((found >> np.uint64(1)) >> (np.uint64(63) - bits[text])).astype(np.int64)
+    data = np.bincount(place, (mix(found) & np.uint64(255)).astype(float), edges[-1]).astype(np.int64).astype(np.uint8)
+    return [data[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+
+
+def fold(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch with fewer fragments: neighbours' bytes add up."""
+    return sketch if len(sketch) == size else sketch.reshape(size, -1).sum(axis=1, dtype=np.uint8)
+
+
+def likely_pairs(table: pa.Table, percent: int) -> pa.Table:
+    """Pairs with a fragment in common, not yet in one group, that their sketches do not rule out."""
+    table = table.sort_by([("key", "ascending"), ("one", "ascending"), ("other", "ascending")])
+    key, one, other, block, node, group, size = (table[c].to_numpy() for c in ("key", "one", "other", "block", "node", "component", "size"))
+    bytes_ = [np.frombuffer(x, np.uint8) for x in table["sketch"].to_pylist()]
+    edges = np.flatnonzero((key[1:] != key[:-1]) | (one[1:] != one[:-1]) | (other[1:] != other[:-1])) + 1
+    pairs = [np.zeros((0, 2), np.int64)]
+    for a, b in zip([0, *edges], [*edges, len(key)]):
+        width = min(map(len, bytes_[a:b]))
+        rows = np.stack([fold(x, width) for x in bytes_[a:b]])
+        for i in range(a, b - 1):
+            rest = slice(i + 1, b)
+            open_ = np.flatnonzero((group[rest] != group[i]) & ((one[i] == other[i]) | (block[rest] != block[i]))) + i + 1
+            if len(open_):
+                differ = (rows[open_ - a] != rows[i - a]).sum(axis=1)
+                near = open_[differ * (100 + percent) <= (100 - percent) * (size[open_] + size[i])]
+                pairs.append(np.stack([np.minimum(node[near], node[i]), np.maximum(node[near], node[i])], axis=1))
+    found = np.unique(np.concatenate(pairs), axis=0)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def pairs_apart(members: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs among sets that share a fragment and lie in different components."""
+    placed = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).filter("low <> high")
+    dealt = placed.join(apart.select("key", "blocks"), "key").join(sets.select("node", "size", "sketch"), "node") \
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")) \
+        .withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .withColumn("one", F.least("block", "to")).withColumn("other", F.greatest("block", "to")) \
+        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("key", F.lit(4 * PARTS))).otherwise(F.xxhash64("key", "one", "other")))
+    return dealt.groupBy("task").applyInArrow(lambda table: likely_pairs(table, percent), "a long, b long").distinct()
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose overlaps, counted in each fragment and summed, make them similar."""
+    sets = sets.select("node", "size", F.posexplode("parts").alias("part", "shingles"))
     left, right = (sets.select(F.col("node").alias(side), "part", F.col("shingles").alias(f"{side}_set"), F.col("size").alias(f"{side}_size"))
                    for side in "ab")
     parts = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(OVERLAP_PARTS - 1))))
@@ -186,28 +241,18 @@ def group_similar(docs: DataFrame, keep: list[str], text: str = "text", width: i
         part = (hashes >> np.uint64(62)).astype(np.int64)
         owner = np.repeat(np.arange(len(values)), np.diff(first))
         edges = np.searchsorted(owner * OVERLAP_PARTS + part, np.arange(len(values) * OVERLAP_PARTS + 1))
-        lists = split_at(edges, hashes.view(np.int64))
-        return [pa.array(set_ids(hashes, first).view(np.int64)), pa.array(np.diff(first), pa.int64()),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * OVERLAP_PARTS, pa.int32()), lists)]
+        parts = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * OVERLAP_PARTS, pa.int32()), split_at(edges, hashes.view(np.int64)))
+        return [pa.array(set_ids(hashes, first).view(np.int64)), pa.array(np.diff(first), pa.int64()), pa.array(sketches(hashes, first), pa.binary()), parts]
 
-    sets = map_texts(examples, "text", cut, [StructField("node", LongType()), StructField("size", LongType()),
-                                             StructField("parts", ArrayType(ArrayType(LongType())))], ["text_hash"]) \
-        .select("node", "size", F.posexplode("parts").alias("part", "shingles")).checkpoint()
+    sets = map_texts(examples, "text", cut, [StructField("node", LongType()), StructField("size", LongType()), StructField("sketch", BinaryType()),
+                                             StructField("parts", ArrayType(ArrayType(LongType())))], ["text_hash"]).checkpoint()
 
     # First each set with the partner that it shares most fragments with among the smallest of each fragment.
     leaders = members.groupBy("key").agg(F.min("node").alias("a"))
     first_pairs = members.join(leaders, "key").filter("a <> node").groupBy("a", "node").count() \
         .groupBy("node").agg(F.max(F.struct("count", "a"))["a"].alias("a")).select("a", F.col("node").alias("b"))
     links = similar_pairs(first_pairs, sets, percent).checkpoint()
-    joined = components(links)
-
-    # Then every pair that shares a fragment but is still apart.
-    placed = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("key")
-    placed = placed.join(apart, "key")
-    one, other = placed.toDF("key", "a", "a_component"), placed.toDF("key", "b", "b_component")
-    rest = one.join(other, "key").filter("a < b and a_component <> b_component").select("a", "b").distinct()
-    links = links.union(similar_pairs(rest, sets, percent))
+    links = links.union(similar_pairs(pairs_apart(members, components(links), sets, percent), sets, percent))
     groups = components(links)
     return found.join(groups, "node", "left").select("row.row", "n_shingles", F.when(
         F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("group"))

@@ -49,8 +49,9 @@ def texts(seed, count=12):
     return out
 
 
-@pytest.mark.parametrize("width, percent, seed", [(3, 90, 1), (5, 80, 2)])
-def test_equals_all_pairs(spark, width, percent, seed):
+@pytest.mark.parametrize("width, percent, seed, block", [(3, 90, 1, 2000), (5, 80, 2, 2000), (3, 60, 3, 2)])
+def test_equals_all_pairs(spark, monkeypatch, width, percent, seed, block):
+    monkeypatch.setattr(S, "BLOCK", block)
     rows = [(i if i % 7 else None, t, i, "x") for i, t in enumerate(texts(seed))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, group int, node string")
     got = {r["row"]["group"]: r for r in S.group_similar(docs, ["doc_id", "group"], width=width, percent=percent).collect()}
