@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
@@ -259,11 +259,17 @@ def group_similar(docs: DataFrame, keep: list[str], text: str = "text", width: i
 
 
 def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id. Texts without words stay."""
-    found = group_similar(docs, docs.columns, width=width, percent=percent)
-    order = Window.partitionBy("group").orderBy(F.col("row.doc_id").asc_nulls_last(), F.xxhash64("row.text"))
-    first = found.filter("group is not null").withColumn("place", F.row_number().over(order)).filter("place = 1")
-    return first.select("row.*").union(found.filter("group is null").select("row.*"))
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Texts without words are nobody's duplicates. Of rows with the same id and
+    text one stays in any case.
+    """
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.xxhash64(docs["doc_id"], docs["text"]).alias("key"))
+    found = group_similar(rows.select("row.doc_id", "key", "row.text"), ["doc_id", "key"], width=width, percent=percent)
+    alone = F.when(F.col("group").isNull(), F.col("row.key"))
+    first = found.groupBy("group", alone.alias("alone")) \
+        .agg(F.min(F.struct(F.isnull("row.doc_id").alias("nameless"), "row.doc_id", "row.key"))["key"].alias("key"))
+    return rows.join(first.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
