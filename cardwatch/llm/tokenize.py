@@ -8,6 +8,10 @@ Unigram models keep the best-scoring path to each position. In models built by
 merging, two neighbouring pieces are allowed only if merging their joined text
 gives the same two pieces back; this leaves one path to each position, the one
 that merging the whole text would choose.
+
+Where no piece can reach across, as between letters and spaces, all paths meet
+by themselves. The short stretches between such places are solved many at a
+time, and a worker remembers them.
 """
 
 from __future__ import annotations
@@ -24,13 +28,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField
 
-from cardwatch.llm.text import map_texts, split_at
+from cardwatch.llm.text import map_texts, mix, split_at
 from cardwatch.sources.tables import read_table
 
 SPACE = "▁"
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 MODEL_FILE = "piece_bpe_32k.model"
 # Words, and pairs of pieces, that a worker remembers before it starts afresh.
-MEMORY = 400_000
+MEMORY = 1_000_000
+# Longer stretches go through the window one by one; the others in batches of this many.
+SHORT = 64
+BATCH = 20_000
+PAIR_SLOTS = 1 << 21
+SEEN_BITS = np.uint64(42)
 
 
 class Pieces:
@@ -63,6 +73,24 @@ class Pieces:
         self.endings = {p[i:] for p in self.ids for i in range(len(p))}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
+        # A character below 128 without a piece is its own byte.
+        ascii_ = {i: chr(b) for b, i in byte.items() if b < 128}
+        self.names = [ascii_.get(i, p.piece) for i, p in enumerate(proto.pieces)]
+        self.lone = np.array([self.ids.get(chr(b), self.byte[b] if self.byte[b] in ascii_ else -1) for b in range(128)])
+        self.pair_keys, self.pair_fits = np.zeros(PAIR_SLOTS, np.uint64), np.zeros(PAIR_SLOTS, bool)
+        self.scores = np.array([self.missing if i in ascii_ else p.score for i, p in enumerate(proto.pieces)])
+        # Pieces of each length by their hash.
+        self.tables = []
+        for size in range(1, self.longest + 1):
+            some = [p for p in self.ids if len(p) == size]
+            codes = np.frombuffer("".join(some).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, size)
+            hashes = np.zeros(len(some), np.uint64)
+            for column in codes.T:
+                hashes = hashes * SPREAD + mix(column.astype(np.uint64) + np.uint64(1))
+            order = np.argsort(hashes)
+            seen = np.zeros(1 << (64 - int(SEEN_BITS)), bool)
+            seen[hashes >> SEEN_BITS] = True
+            self.tables.append((seen, hashes[order], np.array([self.ids[p] for p in some], np.int64)[order]))
 
     def merge(self, text: str) -> list[str]:
         """Join the best-scoring neighbours, leftmost first, until none can be joined."""
@@ -119,6 +147,72 @@ class Pieces:
                             table.pop(old, None)
                     done = meeting
 
+    def fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``neighbours`` for arrays of ids; the id after the last stands for the start of a word."""
+        keys = (left * (len(self.names) + 1) + right + 1).astype(np.uint64)
+        slots = (mix(keys) & np.uint64(PAIR_SLOTS - 1)).astype(np.int64)
+        new = np.unique(keys[self.pair_keys[slots] != keys])
+        if len(new):
+            sides = zip(*(x.tolist() for x in np.divmod(new - np.uint64(1), np.uint64(len(self.names) + 1))))
+            slot = (mix(new) & np.uint64(PAIR_SLOTS - 1)).astype(np.int64)
+            self.pair_fits[slot] = [self.neighbours(self.names[a] if a < len(self.names) else "", self.names[b]) for a, b in sides]
+            self.pair_keys[slot] = new
+        hit = self.pair_keys[slots] == keys
+        fits = self.pair_fits[slots]
+        for i in np.flatnonzero(~hit):  # two new pairs took the same slot
+            fits[i] = self.neighbours(self.names[left[i]] if left[i] < len(self.names) else "", self.names[right[i]])
+        return fits
+
+    def solve(self, words: list[str]) -> list[bytes]:
+        """The ids of many short words at once, position by position."""
+        size = np.array([len(w) for w in words])
+        first = np.cumsum(size) - size
+        characters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes = mix(characters.astype(np.uint64) + np.uint64(1))
+        pieces, hashes = [], np.zeros(len(codes), np.uint64)
+        for seen, table, ids in self.tables:
+            hashes = np.concatenate([[np.uint64(0)], hashes[:-1]]) * SPREAD + codes
+            piece = np.full(len(codes), -1)
+            some = np.flatnonzero(seen[hashes >> SEEN_BITS])
+            if len(table):
+                at = np.minimum(np.searchsorted(table, hashes[some]), len(table) - 1)
+                piece[some] = np.where(table[at] == hashes[some], ids[at], -1)
+            pieces.append(piece)
+        low = characters < 128
+        pieces[0][low] = self.lone[characters[low]]
+        last, back = np.full(len(codes), -1), np.zeros(len(codes), np.int64)
+        total = np.zeros(len(codes))
+        plain = np.logical_and.reduceat(pieces[0] >= 0, first)
+        order = np.flatnonzero(plain)[np.argsort(-size[plain], kind="stable")]
+        for position in range(1, size.max() + 1):
+            ends = first[order[:np.searchsorted(-size[order], -position, "right")]] + position - 1
+            best = np.full(len(ends), -np.inf)
+            for length in range(1, min(position, self.longest) + 1):
+                some = np.flatnonzero((pieces[length - 1][ends] >= 0) & (not self.merges or last[ends] < 0))
+                end = ends[some]
+                piece = pieces[length - 1][end]
+                before = last[end - length] if length < position else np.full(len(end), len(self.names))
+                if self.merges:
+                    good = self.fit(before, piece)
+                else:
+                    score = self.scores[piece] + (total[end - length] if length < position else 0)
+                    good = score > best[some]
+                    best[some[good]] = total[end[good]] = score[good]
+                last[end[good]], back[end[good]] = piece[good], length
+        at, row, steps = (first + size - 1)[order], order, []
+        while len(row):
+            steps.append((row, last[at]))
+            at = at - back[at]
+            inside = at >= first[row]
+            at, row = at[inside], row[inside]
+        count = np.bincount(np.concatenate([r for r, _ in steps]), minlength=len(words)) if steps else np.zeros(len(words), np.int64)
+        edges = np.concatenate([[0], np.cumsum(count)])
+        found = np.zeros(edges[-1], np.int32)
+        for step, (row, ids) in enumerate(steps):
+            found[edges[row + 1] - 1 - step] = ids
+        data = found.tobytes()
+        return [data[4 * a:4 * b] if ok else self.word_ids(w) for a, b, ok, w in zip(edges, edges[1:], plain, words)]
+
     def word_ids(self, word: str) -> bytes:
         """The ids of a word as 32-bit integers; a character outside the vocabulary becomes its bytes."""
         ids = []
@@ -127,21 +221,34 @@ class Pieces:
                 ids += [self.ids[piece]] if piece in self.ids else [self.byte[b] for b in piece.encode()]
         return np.array(ids, np.int32).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
+    def cut(self, text: str) -> list[str]:
+        """Stretches of a text between places where all paths meet. One without a space mark follows a space."""
         if not text:
-            return np.zeros(0, np.int32)
+            return []
+        if self.parts and self.prefix and SPACE not in text:
+            words = text.split(" ")
+            if "" not in words:
+                return words
         text = self.prefix + text.replace(" ", SPACE)
-        known, out = self.words, []
-        for word in self.parts.findall(text) if self.parts else [text]:
-            ids = known.get(word)
-            if ids is None:
-                ids = self.word_ids(word)
-                if len(word) <= 64:
-                    if len(known) >= MEMORY:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+        return [SPACE + part for part in (self.parts.findall(text) if self.parts else [text])]
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        known, cut = self.words, [self.cut(text) for text in texts]
+        new = set().union(*cut).difference(known)
+        if len(known) + len(new) > MEMORY:
+            known.clear()
+            new = set().union(*cut)
+        whole = {word: word[1:] if word.startswith(SPACE) else SPACE + word for word in new}
+        short = sorted((word for word in new if len(whole[word]) <= SHORT), key=len)
+        for at in range(0, len(short), BATCH):
+            some = short[at:at + BATCH]
+            known.update(zip(some, self.solve([whole[word] for word in some])))
+        long = {word: self.word_ids(text) for word, text in whole.items() if len(text) > SHORT}
+        find = (known | long if long else known).__getitem__
+        return [np.frombuffer(b"".join(map(find, words)), np.int32) for words in cut]
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.decoded.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -172,7 +279,7 @@ def encode_texts(docs: DataFrame, model: bytes, keep: list[str], text: str = "te
     def encode(texts: pa.Array) -> list[pa.Array]:
         pieces = load_pieces(sent.value)
         values = [t or "" for t in texts.to_pylist()]
-        ids = [pieces.encode(t) for t in values]
+        ids = pieces.encode_all(values)
         restored = [pieces.decode(i) == t for i, t in zip(ids, values)]
         return [split_at(np.cumsum([0, *map(len, ids)]), np.concatenate([np.zeros(0, np.int32), *ids])), pa.array(restored, pa.bool_())]
 
