@@ -6,12 +6,13 @@ least one whole fragment when there are more fragments than differences, so
 equal fragments name all candidate pairs, however common single shingles are.
 Whether a pair is similar is then counted fragment by fragment and summed.
 
-Equal sets are one class from the start. A class is first compared with one
-partner that shares most fragments with it, so a large group of near copies
-costs about one comparison for each member. Classes that are still apart and
-share a fragment are compared by sketches, a byte for each of about as many
-fragments as a set has shingles. Sketches that differ in more places than a
-similar pair can have differences rule a pair out before it leaves the task.
+Equal sets are one class from the start. Classes that share a fragment are
+compared by sketches, a byte for each of about as many fragments as a set has
+shingles. Sketches that differ in more places than a similar pair can have
+differences rule a pair out before it leaves the task. First each class is
+paired only with the likeliest of a few others, which joins most of a large
+group of near copies at a cost in step with its size. Then all likely pairs
+that are still apart are compared.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ SPARE = 2
 # Ranges of fragment hashes that are compared apart, and fragments in which overlaps are counted.
 PARTS = 256
 OVERLAP_PARTS = 4
+# Others with the same fragment among which a set first looks for a partner.
+REACH = 16
 # Sets with the same fragment that one task compares; more are dealt out in pairs of blocks.
 BLOCK = 2000
 
@@ -171,8 +174,12 @@ def fold(sketch: np.ndarray, size: int) -> np.ndarray:
     return sketch if len(sketch) == size else sketch.reshape(size, -1).sum(axis=1, dtype=np.uint8)
 
 
-def likely_pairs(table: pa.Table, percent: int) -> pa.Table:
-    """Pairs with a fragment in common, not yet in one group, that their sketches do not rule out."""
+def likely_pairs(table: pa.Table, percent: int, reach: int | None) -> pa.Table:
+    """Pairs with a fragment in common, not yet in one group, that their sketches do not rule out.
+
+    With ``reach``, each set gets only its likeliest partner among that many
+    others, taken from those whose sketches are alike from some place on.
+    """
     table = table.sort_by([("key", "ascending"), ("one", "ascending"), ("other", "ascending")])
     key, one, other, block, node, group, size = (table[c].to_numpy() for c in ("key", "one", "other", "block", "node", "component", "size"))
     bytes_ = [np.frombuffer(x, np.uint8) for x in table["sketch"].to_pylist()]
@@ -181,18 +188,23 @@ def likely_pairs(table: pa.Table, percent: int) -> pa.Table:
     for a, b in zip([0, *edges], [*edges, len(key)]):
         width = min(map(len, bytes_[a:b]))
         rows = np.stack([fold(x, width) for x in bytes_[a:b]])
-        for i in range(a, b - 1):
-            rest = slice(i + 1, b)
-            open_ = np.flatnonzero((group[rest] != group[i]) & ((one[i] == other[i]) | (block[rest] != block[i]))) + i + 1
-            if len(open_):
-                differ = (rows[open_ - a] != rows[i - a]).sum(axis=1)
-                near = open_[differ * (100 + percent) <= (100 - percent) * (size[open_] + size[i])]
-                pairs.append(np.stack([np.minimum(node[near], node[i]), np.maximum(node[near], node[i])], axis=1))
+        order = np.arange(b - a)
+        if reach:
+            turned = np.roll(rows, int(key[a]) % width, axis=1)
+            order = np.array(sorted(order.tolist(), key=[row.tobytes() for row in turned].__getitem__))
+        for at, i in enumerate(order[:-1]):
+            rest = order[at + 1:at + 1 + (reach or b - a)]
+            rest = rest[(group[a + rest] != group[a + i]) & ((one[a] == other[a]) | (block[a + rest] != block[a + i]))]
+            if len(rest):
+                differ = (rows[rest] != rows[i]).sum(axis=1)
+                near = differ * (100 + percent) <= (100 - percent) * (size[a + rest] + size[a + i])
+                rest = rest[near][np.argsort(differ[near], kind="stable")[:1 if reach else None]]
+                pairs.append(np.stack([np.minimum(node[a + rest], node[a + i]), np.maximum(node[a + rest], node[a + i])], axis=1))
     found = np.unique(np.concatenate(pairs), axis=0)
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
-def pairs_apart(members: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def pairs_apart(members: DataFrame, joined: DataFrame, sets: DataFrame, percent: int, reach: int | None = None) -> DataFrame:
     """Likely pairs among sets that share a fragment and lie in different components."""
     placed = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
@@ -202,7 +214,7 @@ def pairs_apart(members: DataFrame, joined: DataFrame, sets: DataFrame, percent:
         .withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .withColumn("one", F.least("block", "to")).withColumn("other", F.greatest("block", "to")) \
         .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("key", F.lit(4 * PARTS))).otherwise(F.xxhash64("key", "one", "other")))
-    return dealt.groupBy("task").applyInArrow(lambda table: likely_pairs(table, percent), "a long, b long").distinct()
+    return dealt.groupBy("task").applyInArrow(lambda table: likely_pairs(table, percent, reach), "a long, b long").distinct()
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -247,12 +259,9 @@ def group_similar(docs: DataFrame, keep: list[str], text: str = "text", width: i
     sets = map_texts(examples, "text", cut, [StructField("node", LongType()), StructField("size", LongType()), StructField("sketch", BinaryType()),
                                              StructField("parts", ArrayType(ArrayType(LongType())))], ["text_hash"]).checkpoint()
 
-    # First each set with the partner that it shares most fragments with among the smallest of each fragment.
-    leaders = members.groupBy("key").agg(F.min("node").alias("a"))
-    first_pairs = members.join(leaders, "key").filter("a <> node").groupBy("a", "node").count() \
-        .groupBy("node").agg(F.max(F.struct("count", "a"))["a"].alias("a")).select("a", F.col("node").alias("b"))
-    links = similar_pairs(first_pairs, sets, percent).checkpoint()
-    links = links.union(similar_pairs(pairs_apart(members, components(links), sets, percent), sets, percent))
+    links = similar_pairs(pairs_apart(members, members.select("node", F.col("node").alias("component")).limit(0), sets, percent, REACH), sets, percent) \
+        .checkpoint()
+    links = links.union(similar_pairs(pairs_apart(members, components(links), sets, percent), sets, percent)).checkpoint()
     groups = components(links)
     return found.join(groups, "node", "left").select("row.row", "n_shingles", F.when(
         F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("group"))
