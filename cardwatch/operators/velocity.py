@@ -290,7 +290,7 @@ def sliding_windows(ledger: DataFrame, width_minutes: int = 10, user: str = "use
     spread = mins.select("*", F.explode(F.sequence(F.lit(0), F.lit(width_minutes - 1))).alias("_k"))
     spread = spread.withColumn("window_start", F.timestamp_micros(micros("_minute") - F.col("_k").cast("long") * F.lit(MINUTE)))
     out = spread.groupBy(user, "window_start").agg(
-        F.sum("_cnt").alias("txn_count_10m"), F.sum("_amt").alias("total_amount_10m"),
+        F.sum("_cnt").alias("txn_count_10m"), F.sum("_amt").cast("decimal(22,2)").alias("total_amount_10m"),
         F.size(F.array_distinct(F.flatten(F.collect_list("_cats")))).cast("long").alias("unique_merchants_10m"),
         F.size(F.array_distinct(F.flatten(F.collect_list("_ctys")))).cast("long").alias("unique_countries_10m"))
     return out.select(user, "window_start", shift("window_start", width_minutes * MINUTE).alias("window_end"),

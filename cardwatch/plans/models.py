@@ -58,8 +58,8 @@ def training_export(spark: SparkSession, data_dir: str, as_of=None, output_path:
     t = default_as_of(led, "event_ts", as_of)
     lo = F.timestamp_micros(micros(t) - F.lit(30 * DAY))
     rows = led.filter((F.col("event_ts") >= lo) & (F.col("event_ts") <= t))
-    # Windows include later rows: read up to ten minutes past as_of.
-    hist = led.filter((F.col("event_ts") >= lo) & (F.col("event_ts") < F.timestamp_micros(micros(t) + F.lit(600_000_000))))
+    # Windows begin on whole minutes and include later rows: read up to ten minutes past as_of.
+    hist = led.filter((F.col("event_ts") >= F.date_trunc("minute", lo)) & (F.col("event_ts") < F.timestamp_micros(micros(t) + F.lit(600_000_000))))
     windows = sliding_windows(hist)
     out = rows.withColumn("window_start", F.date_trunc("minute", "event_ts")).join(
         windows, ["user_id", "window_start"], "left")

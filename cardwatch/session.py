@@ -64,6 +64,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches, on whatever file system the path names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def run_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the work folder for one run."""
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")

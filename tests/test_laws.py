@@ -7,7 +7,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from cardwatch.operators import events as E
+from cardwatch.operators import sampling as S
 from cardwatch.plans import cards, ledger, requests
+from cardwatch.sources.store import KeyedStore
 from cardwatch.sources.tables import read_table, write_csv
 
 
@@ -88,3 +90,24 @@ def test_export_writes_csv_only_with_rows(spark, sf001, tmp_path):
     assert back.count() == df.count() and back.columns == df.columns
     empty = str(tmp_path / "empty")
     assert write_csv(df.limit(0), empty) is False and not os.path.exists(empty)
+
+
+def test_smote_with_few_frauds(spark):
+    """All other frauds are neighbours below six; equal keys and a lone fraud row are fine."""
+    for frauds, equal in ((1, False), (2, False), (3, False), (4, True), (7, False)):
+        rows = [(i, 0, 1.0, float(i)) for i in range(300)]
+        rows += [(1000 + i, 1, 0.5, 5.0 if equal else 1000.0 * i) for i in range(frauds)]
+        df = spark.createDataFrame(rows, "TransactionID long, isFraud long, a double, b double")
+        made = S.smote(df, "isFraud", ["a", "b"]).filter("is_synthetic").toPandas()
+        assert len(made) == 30 - frauds
+        assert made["b"].between(0, 1000.0 * (frauds - 1) if not equal else 5.0).all()
+
+
+def test_store_replay_reads_earlier_batches_only(spark, tmp_path):
+    store = KeyedStore(str(tmp_path / "store"), ["k"])
+    assert store.read_latest(spark) is None
+    store.write_batch(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 0)
+    store.write_batch(spark.createDataFrame([(2, "c")], "k int, v string"), 1)
+    before = store.read_latest(spark, before=1)
+    store.write_batch(before.withColumn("v", F.upper("v")), 1)
+    assert sorted(map(tuple, store.read_latest(spark).collect())) == [(1, "A"), (2, "B")]
