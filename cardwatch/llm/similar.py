@@ -7,8 +7,9 @@ equal fragments name all candidate pairs, however common single shingles are.
 Whether a pair is similar is then counted fragment by fragment and summed.
 
 Equal sets are one class from the start. Classes that share a fragment are
-compared by sketches, a byte for each of about as many fragments as a set has
-shingles. Sketches that differ in more places than a similar pair can have
+compared by sketches: bits that say whether an odd number of shingles fell on
+each of a few places per shingle. A shingle that only one set has turns one
+bit, so sketches that differ in more bits than a similar pair can have
 differences rule a pair out before it leaves the task. First each class is
 paired only with the likeliest of a few others, which joins most of a large
 group of near copies at a cost in step with its size. Then all likely pairs
@@ -118,21 +119,42 @@ def fragment_keys(found: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
 CELL = StructType([StructField("part", IntegerType()), StructField("keys", BinaryType()), StructField("nodes", BinaryType())])
 
 
-def describe(docs: DataFrame, keep: list[str], text: str, width: int, percent: int) -> DataFrame:
-    """Size and id of each document's set; the fragment hashes of many documents travel together in ``cells``."""
+def fragment_cells(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
+    """The fragment hashes of many documents travel together, as one row for each range of hashes."""
     cell_type = pa.list_(pa.struct([("part", pa.int32()), ("keys", pa.binary()), ("nodes", pa.binary())]))
 
     def run(texts: pa.Array) -> list[pa.Array]:
         found, first = shingle_sets(texts, width)
-        nodes = set_ids(found, first)
         keys, owners = fragment_keys(found, first, percent)
         order = np.argsort(keys, kind="stable")
-        keys, owned = keys[order], nodes[owners[order]]
+        keys, owned = keys[order], set_ids(found, first)[owners[order]]
         edges = np.searchsorted(keys >> np.uint64(56), np.arange(PARTS + 1, dtype=np.uint64))
         cells = [{"part": p, "keys": keys[a:b].tobytes(), "nodes": owned[a:b].tobytes()} for p, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-        return [pa.array(np.diff(first), pa.int64()), pa.array(nodes.view(np.int64)), pa.array([cells] + [None] * (len(texts) - 1), cell_type)]
+        return [pa.array([cells] + [None] * (len(texts) - 1), cell_type)]
 
-    fields = [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("cells", ArrayType(CELL))]
+    texts = docs.select(docs[f"`{text}`"].alias("text"), F.lit(True).alias("kept"))
+    found = map_texts(texts, "text", run, [StructField("cells", ArrayType(CELL))], ["kept"])
+    return found.filter("cells is not null").select(F.explode("cells").alias("c")).select("c.*")
+
+
+def describe(docs: DataFrame, keep: list[str], text: str, width: int) -> DataFrame:
+    """Size, id, sketch and shingles of each document's set.
+
+    The shingles come by fragment of the global order, as the 32 bits that
+    follow those which name the fragment. Two different shingles of a pair that
+    agree in these are rarer than one in a million pairs of ordinary texts.
+    """
+    def run(texts: pa.Array) -> list[pa.Array]:
+        found, first = shingle_sets(texts, width)
+        part = (found >> np.uint64(62)).astype(np.int64)
+        owner = np.repeat(np.arange(len(texts)), np.diff(first))
+        edges = np.searchsorted(owner * OVERLAP_PARTS + part, np.arange(len(texts) * OVERLAP_PARTS + 1))
+        short = ((found >> np.uint64(30)) & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
+        parts = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * OVERLAP_PARTS, pa.int32()), split_at(edges, short))
+        return [pa.array(np.diff(first), pa.int64()), pa.array(set_ids(found, first).view(np.int64)), pa.array(sketches(found, first), pa.binary()), parts]
+
+    fields = [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("sketch", BinaryType()),
+              StructField("parts", ArrayType(ArrayType(IntegerType())))]
     return map_texts(docs, text, run, fields, keep)
 
 
@@ -159,19 +181,19 @@ def shared_fragments(cells: pa.Table) -> pa.Table:
 
 
 def sketches(found: np.ndarray, first: np.ndarray) -> list[bytes]:
-    """A byte for the content of each of 2**k fragments of a set, at most as many as it has shingles."""
+    """Whether an odd number of a set's shingles falls on each of 2**k places, two to four per shingle."""
     size = np.diff(first)
-    bits = np.log2(np.maximum(size, 1)).astype(np.uint64)
-    edges = np.concatenate([[0], np.cumsum(1 << bits.astype(np.int64))])
+    bits = np.maximum(np.log2(np.maximum(size, 1)).astype(np.int64) + 2, 3)
+    edges = np.concatenate([[0], np.cumsum(1 << bits)])
     text = np.repeat(np.arange(len(size)), size)
-    place = edges[text] + ((found >> np.uint64(1)) >> (np.uint64(63) - bits[text])).astype(np.int64)
-    data = np.bincount(place, (mix(found) & np.uint64(255)).astype(float), edges[-1]).astype(np.int64).astype(np.uint8)
-    return [data[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+    place = edges[text] + (mix(found) & ((np.uint64(1) << bits.astype(np.uint64)) - np.uint64(1))[text]).astype(np.int64)
+    data = np.packbits((np.bincount(place, minlength=edges[-1]) & 1).astype(np.uint8))
+    return [data[a // 8:b // 8].tobytes() for a, b in zip(edges, edges[1:])]
 
 
 def fold(sketch: np.ndarray, size: int) -> np.ndarray:
-    """The sketch with fewer fragments: neighbours' bytes add up."""
-    return sketch if len(sketch) == size else sketch.reshape(size, -1).sum(axis=1, dtype=np.uint8)
+    """The sketch over fewer places: those that fall together add up."""
+    return sketch if len(sketch) == size else np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
 
 
 def likely_pairs(table: pa.Table, percent: int, reach: int | None) -> pa.Table:
@@ -196,7 +218,7 @@ def likely_pairs(table: pa.Table, percent: int, reach: int | None) -> pa.Table:
             rest = order[at + 1:at + 1 + (reach or b - a)]
             rest = rest[(group[a + rest] != group[a + i]) & ((one[a] == other[a]) | (block[a + rest] != block[a + i]))]
             if len(rest):
-                differ = (rows[rest] != rows[i]).sum(axis=1)
+                differ = np.bitwise_count(rows[rest] ^ rows[i]).sum(axis=1, dtype=np.int64)
                 near = differ * (100 + percent) <= (100 - percent) * (size[a + rest] + size[a + i])
                 rest = rest[near][np.argsort(differ[near], kind="stable")[:1 if reach else None]]
                 pairs.append(np.stack([np.minimum(node[a + rest], node[a + i]), np.maximum(node[a + rest], node[a + i])], axis=1))
@@ -207,8 +229,10 @@ def likely_pairs(table: pa.Table, percent: int, reach: int | None) -> pa.Table:
 def pairs_apart(members: DataFrame, joined: DataFrame, sets: DataFrame, percent: int, reach: int | None = None) -> DataFrame:
     """Likely pairs among sets that share a fragment and lie in different components."""
     placed = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                      F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).filter("low <> high")
+    # Near copies share many fragments; of those with the same members one is enough.
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+                                      F.bit_xor(F.xxhash64("node")).alias("members")).filter("low <> high") \
+        .groupBy("members", "n").agg(F.min("key").alias("key"), F.ceil(F.first("n") / BLOCK).cast("int").alias("blocks"))
     dealt = placed.join(apart.select("key", "blocks"), "key").join(sets.select("node", "size", "sketch"), "node") \
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")) \
         .withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
@@ -217,13 +241,14 @@ def pairs_apart(members: DataFrame, joined: DataFrame, sets: DataFrame, percent:
     return dealt.groupBy("task").applyInArrow(lambda table: likely_pairs(table, percent, reach), "a long, b long").distinct()
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs whose overlaps, counted in each fragment and summed, make them similar."""
-    sets = sets.select("node", "size", F.posexplode("parts").alias("part", "shingles"))
-    left, right = (sets.select(F.col("node").alias(side), "part", F.col("shingles").alias(f"{side}_set"), F.col("size").alias(f"{side}_size"))
-                   for side in "ab")
+    left, right = (texts.select(F.col("text_id").alias(f"{side}_id"), F.col("n_shingles").alias(f"{side}_size"),
+                                F.posexplode("parts").alias("part", f"{side}_set")) for side in "ab")
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("text_id").alias(f"{side}_id")), side)
     parts = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(OVERLAP_PARTS - 1))))
-    counted = parts.join(left, ["a", "part"]).join(right, ["b", "part"]) \
+    counted = parts.join(left, ["a_id", "part"]).join(right, ["b_id", "part"]) \
         .select("a", "b", "a_size", "b_size", F.size(F.array_intersect("a_set", "b_set")).alias("overlap"))
     total = counted.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.first(F.col("a_size") + F.col("b_size")).alias("sizes"))
     return total.filter(100 * F.col("overlap") >= percent * (F.col("sizes") - F.col("overlap"))).select("a", "b")
@@ -238,32 +263,16 @@ def group_similar(docs: DataFrame, keep: list[str], text: str = "text", width: i
     no group.
     """
     work_root(docs.sparkSession)
-    texts = docs.select(F.struct(*[docs[f"`{c}`"] for c in keep]).alias("row"), docs[f"`{text}`"].cast("string").alias("text"))
-    found = describe(texts.withColumn("text_hash", F.xxhash64("text")), ["row", "text_hash"], "text", width, percent).checkpoint()
-    members = found.filter("cells is not null").select(F.explode("cells").alias("c")).select("c.*") \
-        .groupBy("part").applyInArrow(shared_fragments, "key long, node long").checkpoint()
-
-    # One text for each set that shares a fragment, as its shingles by fragment of the global order.
-    wanted = members.select("node").distinct().join(found, "node").groupBy("node").agg(F.min("row.text_hash").alias("text_hash"))
-    examples = texts.select(F.xxhash64("text").alias("text_hash"), "text").join(wanted.select("text_hash"), "text_hash", "left_semi") \
-        .dropDuplicates(["text_hash"])
-
-    def cut(values: pa.Array) -> list[pa.Array]:
-        hashes, first = shingle_sets(values, width)
-        part = (hashes >> np.uint64(62)).astype(np.int64)
-        owner = np.repeat(np.arange(len(values)), np.diff(first))
-        edges = np.searchsorted(owner * OVERLAP_PARTS + part, np.arange(len(values) * OVERLAP_PARTS + 1))
-        parts = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * OVERLAP_PARTS, pa.int32()), split_at(edges, hashes.view(np.int64)))
-        return [pa.array(set_ids(hashes, first).view(np.int64)), pa.array(np.diff(first), pa.int64()), pa.array(sketches(hashes, first), pa.binary()), parts]
-
-    sets = map_texts(examples, "text", cut, [StructField("node", LongType()), StructField("size", LongType()), StructField("sketch", BinaryType()),
-                                             StructField("parts", ArrayType(ArrayType(LongType())))], ["text_hash"]).checkpoint()
-
-    links = similar_pairs(pairs_apart(members, members.select("node", F.col("node").alias("component")).limit(0), sets, percent, REACH), sets, percent) \
-        .checkpoint()
-    links = links.union(similar_pairs(pairs_apart(members, components(links), sets, percent), sets, percent)).checkpoint()
+    found = describe(docs, keep, text, width).checkpoint().withColumn("text_id", F.monotonically_increasing_id())
+    members = fragment_cells(docs, text, width, percent).groupBy("part").applyInArrow(shared_fragments, "key long, node long").checkpoint()
+    # One text stands for each set.
+    sets = found.groupBy("node").agg(F.min(F.struct("text_id", F.col("n_shingles").alias("size"), "sketch")).alias("s")).select("node", "s.*").checkpoint()
+
+    nothing = members.select("node", F.col("node").alias("component")).limit(0)
+    links = similar_pairs(pairs_apart(members, nothing, sets, percent, REACH), sets, found, percent).checkpoint()
+    links = links.union(similar_pairs(pairs_apart(members, components(links), sets, percent), sets, found, percent)).checkpoint()
     groups = components(links)
-    return found.join(groups, "node", "left").select("row.row", "n_shingles", F.when(
+    return found.join(groups, "node", "left").select("row", "n_shingles", F.when(
         F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("group"))
 
 
