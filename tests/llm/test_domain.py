@@ -1,10 +1,14 @@
 """Cross-entropy difference on made-up documents of two kinds."""
 
+import math
+from collections import Counter
+
 import numpy as np
-import pyarrow as pa
+import pytest
 
 from cardwatch.llm import domain as D
-from cardwatch.llm.text import SPACED, split_words
+
+SCHEMA = "doc_id long, text string, target boolean"
 
 
 def corpus(n, seed=1):
@@ -13,27 +17,52 @@ def corpus(n, seed=1):
     return [(i, " ".join(rng.choice(kinds[i % 2], 60)), i % 2 == 0) for i in range(n)]
 
 
+def scores(spark, rows):
+    return {r["row"]["doc_id"]: r for r in D.score_domain(spark.createDataFrame(rows, SCHEMA), ["doc_id"]).collect()}
+
+
 def test_target_documents_score_lower(spark):
     rows = corpus(400)
-    models = D.train(spark.createDataFrame([r[1:] for r in rows[:300]], "text string, target boolean"))
     held = rows[300:] + [(1000, None, False), (1001, "", False), (1002, "never seen words", False), (1003, "the " * 300_000, False)]
-    docs = spark.createDataFrame(held, "doc_id long, text string, n_tokens boolean")
-    got = {r["row"]["doc_id"]: r for r in D.score_domain(docs, models, docs.columns).collect()}
+    docs = spark.createDataFrame(rows[:300] + [(i, text, None) for i, text, _ in held], SCHEMA).withColumnRenamed("target", "n_tokens")
+    got = {r["row"]["doc_id"]: r for r in D.score_domain(docs, docs.columns, target="n_tokens").collect()}
+    assert len(got) == 404
     assert all((got[i].difference < 0) == target for i, _, target in rows[300:])
     assert got[1000].difference is None and got[1001].n_tokens == 0 and got[1002].difference is not None and got[1003].n_tokens == 300_000
 
 
 def test_chances_sum_to_one(spark):
-    models = D.train(spark.createDataFrame([r[1:] for r in corpus(50)], "text string, target boolean"))
     words = [f"{k}{i}" for k in "ab" for i in range(40)] + ["the", "unknown"]
-    for before in ("", "a1", "the", "unknown"):
-        texts = [f"{before} {w}" for w in words]
-        losses, _ = models.losses(split_words(pa.array(texts), SPACED, True))
-        last = losses[1::2] if before else losses
-        known = len(models.vocabulary) + 1
-        assert known == len(words) and np.allclose(np.exp(-last).sum(axis=0), 1)
+    texts = [f"{before} {w}".strip() for before in ("", "a1", "the", "unknown") for w in ["", *words]]
+    got = scores(spark, corpus(50) + [(100 + i, text, None) for i, text in enumerate(texts)])
+    for k, before in enumerate(("", "a1", "the", "unknown")):
+        first, *both = (got[100 + k * (len(words) + 1) + i] for i in range(len(words) + 1))
+        for name in ("target_loss", "corpus_loss"):
+            assert math.isclose(sum(math.exp((first[name] or 0) - r[name] * r.n_tokens) for r in both), 1)
+
+
+def test_rare_words_count_in_a_large_corpus(spark, monkeypatch):
+    """Every word and pair has its own counts, over many chunks and however large the corpus is."""
+    monkeypatch.setattr(D, "CHUNK_BYTES", 20_000)
+    filler = "common words again " * 400
+    rows = [(i, filler, False) for i in range(1000)] + [(2000 + i, f"rare{i % 2} Term{i % 2}", i % 2 == 0) for i in range(4)]
+    got = scores(spark, rows)
+    words, before, pairs = ([Counter(), Counter()] for _ in range(3))
+    for _, text, target in rows:
+        found = text.lower().split()
+        for model in range(1 + target):
+            words[model].update(found)
+            before[model].update([None, *found[:-1]])
+            pairs[model].update(zip([None, *found], found))
+    for i, text, _ in rows[-5:]:
+        found = text.lower().split()
+        for model, name in enumerate(("corpus_loss", "target_loss")):
+            single = {w: (words[model][w] + 1) / (words[model].total() + len(words[0]) + 1) for w in found}
+            want = [-math.log((pairs[model][a, b] + D.PRIOR * single[b]) / (before[model][a] + D.PRIOR)) for a, b in zip([None, *found], found)]
+            assert got[i][name] == pytest.approx(sum(want) / len(want))
+    assert got[2000].difference < got[2001].difference
 
 
 def test_empty_corpus(spark):
-    models = D.train(spark.createDataFrame([], "text string, target boolean"))
-    assert D.score_domain(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), models, ["doc_id"]).first().n_tokens == 2
+    assert scores(spark, []) == {}
+    assert scores(spark, [(1, "a b", None)])[1].n_tokens == 2
