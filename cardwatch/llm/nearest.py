@@ -81,7 +81,8 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.nd
         some, new = some[better], new[better]
         all_scores = np.concatenate([scores[some], new], axis=1)
         all_ids = np.concatenate([found[some], np.broadcast_to(ids[rows], new.shape)], axis=1)
-        best = np.lexsort((all_ids, -all_scores.astype(exact)), axis=-1)[:, :k]
+        # Unlike -x, ~x also reverses the order of the least number.
+        best = np.lexsort((all_ids, ~all_scores), axis=-1)[:, :k]
         scores[some], found[some] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_ids, best, 1)
         floor[some] = np.maximum(floor[some], scores[some, -1].astype(float))
     return scores, found

@@ -26,6 +26,18 @@ def test_equals_scoring_all_pairs(spark):
         assert len(got) == len(set(got)) and {tuple(r) for r in got} == want
 
 
+def test_one_very_large_component_costs_no_results(spark):
+    rows = [(i, [float(i % 7), float(-i % 5)]) for i in range(60)]
+    rows[50] = (50, [1e10, 1.0])
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = set()
+    for q in (0, 10, 50):
+        scores = sorted((-sum(int(256 * a) * int(256 * b) for a, b in zip(rows[q][1], v)), i) for i, v in rows if i != q)[:5]
+        want |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(scores)}
+    for shard in (16_384, 20):
+        assert {tuple(r) for r in N.top_products(table, table.filter("vec_id in (0, 10, 50)"), shard=shard).collect()} == want
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert N.top_products(table, table).count() == 0
