@@ -24,9 +24,9 @@ from pyspark.sql.types import StringType, StructField
 from cardwatch.llm.text import map_texts
 from cardwatch.sources.tables import read_table
 
-# Comments, elements whose content is no text of the page, and tags.
+# Comments, elements whose content is no text of the page, and tags. An element closed in its own tag has no content.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(script|style|title|textarea|noscript|template|svg|iframe|select|button|object)\b[^>]*+>.*?(?:</\1\s*>|\Z)
+    |<(script|style|title|textarea|noscript|template|svg|iframe|select|button|object)\b(?!(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>)[^>]*+>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][a-z0-9-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<[/!?a-z][^>]*+(?:>|\Z)""", re.I | re.S | re.X)
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form

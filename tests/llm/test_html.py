@@ -11,6 +11,8 @@ PAGES = [
     (f"<div><p>{LONG}</p><p>{LONG}</p></div>", f"{LONG.strip()}\n{LONG.strip()}"),
     ("<article><p>Text.</p><div id='comments'><p>A reader says a lot about it</p></div><form>Mail <input></form><p>End.</p></article>", "Text.\nEnd."),
     ("<article><p title='a > b'>In a title</p><p>" + "x " * 200_000 + "</p></article>", "In a title\n" + ("x " * 200_000).strip()),
+    ("<article><p>one <svg class=\"icon\"/> two</p><p>three <svg aria-label='a > b' /> four <svg><path d='M0'/><text>x</text></svg>five</p></article>",
+     "one two\nthree four five"),
 ]
 
 
