@@ -110,6 +110,11 @@ def graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
                       "is_shared_device", "is_card_ring_member")
 
 
+def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of cards linked through shared devices, with each ring's size and share of fraud."""
+    return G.card_rings(edges(spark, data_dir))
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five stratified cross-validation folds, seed 42."""
     return SMP.stratified_folds(payments(spark, data_dir), "isFraud", 5, 42).select("TransactionID", "isFraud", "fold")
@@ -208,6 +213,16 @@ SELECT j.TransactionID, j.card1, j.DeviceInfo, coalesce(cd.n, 0) AS card_degree,
 FROM j LEFT JOIN cd ON cd.card1 = j.card1 LEFT JOIN dd ON dd.DeviceInfo = j.DeviceInfo
 """
 
+FRAUD_RINGS_SQL = f"""
+WITH RECURSIVE {_EDGES},
+near AS (SELECT DISTINCT a.card1, b.card1 AS other FROM e a JOIN e b USING (DeviceInfo)),
+reached(card1, other) AS (SELECT card1, card1 FROM e UNION SELECT r.card1, n.other FROM reached r JOIN near n ON n.card1 = r.other),
+ring AS (SELECT card1, min(other) AS ring_id FROM reached GROUP BY card1),
+size AS (SELECT ring_id, count(DISTINCT card1) AS cards, count(DISTINCT DeviceInfo) AS devices, count(*) AS links,
+                count(*) FILTER (WHERE is_fraud = 1) AS fraud_links FROM e JOIN ring USING (card1) GROUP BY ring_id)
+SELECT card1, ring_id, cards, devices, links, fraud_links, fraud_links / links AS fraud_share FROM ring JOIN size USING (ring_id)
+"""
+
 
 # Columns of the card tables as exported, with their types; the per-column
 # reference SQL below is generated from these lists.

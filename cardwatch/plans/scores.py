@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import metrics as Q
+from cardwatch.operators.calibration import calibrate
 from cardwatch.operators import monitor as M
 from cardwatch.sources.tables import read_table, write_report
 
@@ -38,6 +39,11 @@ def canary_promotion(spark: SparkSession, data_dir: str, report_path: str | None
     return verdict
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed fraud rate for each score of each model version, never falling as the score rises."""
+    return calibrate(score_log(spark, data_dir), "fraud_probability", "is_fraud", "model_version")
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and net benefit per alert threshold, and the best threshold."""
     return Q.threshold_sweep(score_log(spark, data_dir), "fraud_probability", "is_fraud", "amount")
@@ -223,3 +229,17 @@ runs AS (SELECT alert_name, severity, hold, grp, min(instant) AS s0, max(instant
 SELECT alert_name, severity, s0 + to_seconds(hold) AS fired_at, s1 + INTERVAL 15 SECOND AS resolved_at
 FROM runs WHERE epoch(s1) - epoch(s0) >= hold
 """
+
+# The best non-decreasing curve is, at each score, the largest over all starts at or below it of the
+# smallest mean from there to any end at or above it.
+CALIBRATE_SCORES_SQL = """
+WITH s AS (SELECT model_version, fraud_probability, count(*) AS rows, count(*) FILTER (WHERE is_fraud = 1) AS frauds
+           FROM score_log WHERE is_fraud IS NOT NULL AND NOT isnan(fraud_probability) GROUP BY ALL),
+c AS (SELECT *, row_number() OVER w AS i, sum(rows) OVER w AS n, sum(frauds) OVER w AS k
+      FROM s WINDOW w AS (PARTITION BY model_version ORDER BY fraud_probability)),
+m AS (SELECT a.model_version, a.i AS first, b.i, min((b.k - a.k + a.frauds) / (b.n - a.n + a.rows))
+             OVER (PARTITION BY a.model_version, a.i ORDER BY b.i DESC) AS least
+      FROM c a JOIN c b ON a.model_version = b.model_version AND a.i <= b.i)
+SELECT c.model_version, c.fraud_probability, c.rows, c.frauds, max(m.least) AS calibrated
+FROM c JOIN m USING (model_version, i) GROUP BY ALL
+"""

@@ -17,11 +17,12 @@ CASES = [
     (requests, n) for n in ["validate_requests", "calendar_amount_features", "enrich_with_latest", "baseline_lookup"]
 ] + [
     (scores, n) for n in ["risk_tiers", "average_precision", "canary_promotion", "threshold_sweep", "business_impact",
-                          "alert_rates", "score_histogram", "latency_quantiles", "rolling_precision", "sustained_alerts"]
+                          "alert_rates", "score_histogram", "latency_quantiles", "rolling_precision", "sustained_alerts",
+                          "calibrate_scores"]
 ] + [
     (cards, n) for n in ["label_summary", "column_profile", "drop_high_null_columns", "leakage_report", "narrow_types",
                          "frequency_encode", "composite_key_frequency", "device_brand", "relative_time_features",
-                         "label_encode", "graph_edges", "graph_vertices", "device_fraud_rate", "graph_features"]
+                         "label_encode", "graph_edges", "graph_vertices", "device_fraud_rate", "graph_features", "fraud_rings"]
 ] + [
     (drift, n) for n in ["psi", "drift_report", "hourly_drift"]
 ] + [

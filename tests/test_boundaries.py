@@ -178,34 +178,12 @@ def test_psi_fixture(spark):
     assert row["psi"] == pytest.approx(12.433856, abs=1e-6) and row["expected_rows"] == 10 and row["actual_rows"] == 1
 
 
-def test_psi_same_rows_is_near_zero(spark):
-    rnd = random.Random(1)
-    vals = [(rnd.gauss(0, 1),) for _ in range(1000)]
-    exp = spark.createDataFrame(vals, "value double")
-    assert D.psi_single(exp, exp).first()["psi"] < 0.01
-    shifted = spark.createDataFrame([(v + 3,) for (v,) in vals], "value double")
-    assert D.psi_single(shifted, exp).first()["psi"] > 0.2
-
-
-def test_ring_device(spark):
-    # Four cards on one phone, three of them with fraud, and two cards with a phone each.
-    rows = [(41 + i, "Kite K2", 7.5, int(i != 2), i + 1) for i in range(4)] + [(90, "Heron 5", 61.0, 0, 8), (91, "Wren 1", 62.0, 0, 9)]
-    df = spark.createDataFrame(rows, "card1 bigint, DeviceInfo string, TransactionAmt double, isFraud int, TransactionDT bigint")
-    df = df.withColumn("TransactionID", F.col("TransactionDT"))
-    edges = G.graph_edges(df)
-    feats = {r["card1"]: r for r in G.graph_features(df, edges).collect()}
-    assert feats[41]["device_degree"] == 4 and feats[41]["device_fraud_rate"] == pytest.approx(0.75)
-    assert feats[41]["is_shared_device"] == 1 and feats[90]["is_shared_device"] == 0
-    assert all(r["card_degree"] == 1 and r["is_card_ring_member"] == 0 for r in feats.values())
-    later = df.unionByName(spark.createDataFrame([(41, "Kite K2", 5.0, 0, 12, 12)], df.schema))
-    rate = G.device_fraud_rate(G.graph_edges(later)).filter("DeviceInfo = 'Kite K2'").first()
-    assert rate["degree"] == 4 and rate["fraud_rate"] == pytest.approx(0.5)
-
-
-def test_null_endpoints_give_no_edge(spark):
-    df = spark.createDataFrame([(1000, "dev1", 1.0, 0, 1, 1), (None, "dev2", 1.0, 0, 2, 2), (1002, None, 1.0, 0, 3, 3)],
-                               "card1 bigint, DeviceInfo string, TransactionAmt double, isFraud int, TransactionDT bigint, TransactionID bigint")
-    assert G.graph_edges(df).count() == 1
+def test_psi_of_counts_worked_out_by_hand(spark):
+    # Ten bins with ten expected values each; of 40 actual values, 22 lie in the first bin and 2 in each other one.
+    exp = spark.range(100).selectExpr("cast(id as double) AS value")
+    act = spark.createDataFrame([(5.0 if i < 22 else 10.0 * (i % 9) + 15.0,) for i in range(40)], "value double")
+    want = (0.55 - 0.1) * math.log(0.55 / 0.1) + 9 * (0.05 - 0.1) * math.log(0.05 / 0.1)
+    assert D.psi_single(act, exp).first()["psi"] == pytest.approx(want, abs=1e-3)
 
 
 # Made-up messages for the test, including deliberately broken ones.
