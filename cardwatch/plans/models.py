@@ -88,7 +88,7 @@ def train_event(spark: SparkSession, data_dir: str, preset: dict | None = None)
     res = T.cross_validate(rows, MODEL_FEATURES, "is_fraud", EVENT_IDS, preset or T.EVENT_PRESET,
                            smote_id="transaction_id")
     path = model_dir(spark, "event", data_dir)
-    T.save_model(res.models[-1], path, MODEL_FEATURES, serving_vocabulary(spark), {"version": MODEL_VERSION})
+    T.save_model(res.models[-1], path, MODEL_FEATURES, serving_vocabulary(spark), {"version": MODEL_VERSION}, res.oof)
     _TRAINED[(spark.sparkContext.applicationId, path)] = res
     return res
 
@@ -168,8 +168,7 @@ def compare_models(spark: SparkSession, data_dir: str, report_path: str | None =
     scores = []
     for name, oversample, weighted in [("candidate", True, True), ("baseline", False, False)]:
         weight = T.class_weight(train, "is_fraud") if weighted else 1.0
-        model, _ = T._fit_fold(train, hold, MODEL_FEATURES, "is_fraud", weight, T.EVENT_PRESET, EVENT_IDS,
-                               oversample, 42, "transaction_id")
+        model = T.fit(train, hold, MODEL_FEATURES, "is_fraud", weight, T.EVENT_PRESET, oversample, 42, "transaction_id")
         s = score(model, hold, MODEL_FEATURES, EVENT_IDS + ["is_fraud"]).select("is_fraud", F.col("raw_probability").alias("p"))
         scores.append(s.withColumn("model_arm", F.lit(name)))
     ap = average_precision(scores[0].unionByName(scores[1]), "p", "is_fraud", groups=["model_arm"])
@@ -192,7 +191,7 @@ def train_wide(spark: SparkSession, data_dir: str):
     aps = folds["average_precision"].astype(float)
     best = int(folds.loc[aps.fillna(-1).idxmax(), "fold"])
     path = model_dir(spark, "wide", data_dir)
-    T.save_model(res.models[best], path, features, vocab, {"best_fold": best})
+    T.save_model(res.models[best], path, features, vocab, {"best_fold": best}, res.oof)
     folds["mean_ap"] = aps.mean()
     folds["std_ap"] = aps.std(ddof=0)
     folds["is_best"] = folds["fold"] == best
