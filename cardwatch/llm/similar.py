@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from cardwatch.llm.graph import components
+from cardwatch.llm.domain import pack_sorted, unpack_sorted
 from cardwatch.llm.text import SPACED, map_texts, mix, split_at, split_words, text_windows
+from cardwatch.operators.components import components
 from cardwatch.session import work_root
 from cardwatch.sources.tables import read_table
 
@@ -38,8 +39,12 @@ SPARE = 2
 # Ranges of fragment hashes that are compared apart, and fragments in which overlaps are counted.
 PARTS = 256
 OVERLAP_PARTS = 4
+# Sets from this size on are compared by whole hashes.
+LONG_SET = 8192
 # Others with the same fragment among which a set first looks for a partner.
 REACH = 16
+# Up to so many sets are picked out of all by a broadcast list of 8 bytes each; more of them by a join.
+PICKED = 1_000_000
 # Sets with the same fragment that one task compares; more are dealt out in pairs of blocks.
 BLOCK = 2000
 
@@ -116,20 +121,25 @@ def fragment_keys(found: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
     return np.concatenate(keys), np.concatenate(owners)
 
 
-CELL = StructType([StructField("part", IntegerType()), StructField("keys", BinaryType()), StructField("nodes", BinaryType())])
+CELL = StructType([StructField("part", IntegerType()), *(StructField(name, BinaryType()) for name in ("keys", "nodes", "places"))])
 
 
 def fragment_cells(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
     """The fragment hashes of many documents travel together, as one row for each range of hashes."""
-    cell_type = pa.list_(pa.struct([("part", pa.int32()), ("keys", pa.binary()), ("nodes", pa.binary())]))
+    cell_type = pa.list_(pa.struct([("part", pa.int32()), ("keys", pa.binary()), ("nodes", pa.binary()), ("places", pa.binary())]))
 
     def run(texts: pa.Array) -> list[pa.Array]:
         found, first = shingle_sets(texts, width)
         keys, owners = fragment_keys(found, first, percent)
         order = np.argsort(keys, kind="stable")
-        keys, owned = keys[order], set_ids(found, first)[owners[order]]
+        keys, owners, nodes = keys[order], owners[order], set_ids(found, first)
         edges = np.searchsorted(keys >> np.uint64(56), np.arange(PARTS + 1, dtype=np.uint64))
-        cells = [{"part": p, "keys": keys[a:b].tobytes(), "nodes": owned[a:b].tobytes()} for p, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+        cells = []
+        for p, (a, b) in enumerate(zip(edges, edges[1:])):
+            if a < b:  # each set is named once, and its fragments by its place among the sets
+                own, place = np.unique(owners[a:b], return_inverse=True)
+                place = place.astype(np.uint16 if len(own) <= 1 << 16 else np.uint32)
+                cells.append({"part": p, "keys": pack_sorted(keys[a:b]), "nodes": nodes[own].tobytes(), "places": place.tobytes()})
         return [pa.array([cells] + [None] * (len(texts) - 1), cell_type)]
 
     texts = docs.select(docs[f"`{text}`"].alias("text"), F.lit(True).alias("kept"))
@@ -138,30 +148,52 @@ def fragment_cells(docs: DataFrame, text: str, width: int, percent: int) -> Data
 
 
 def describe(docs: DataFrame, keep: list[str], text: str, width: int) -> DataFrame:
-    """Size, id, sketch and shingles of each document's set.
+    """Size, id and sketch of each document's set."""
+    def run(texts: pa.Array) -> list[pa.Array]:
+        found, first = shingle_sets(texts, width)
+        return [pa.array(np.diff(first), pa.int64()), pa.array(set_ids(found, first).view(np.int64)), pa.array(sketches(found, first), pa.binary())]
+
+    return map_texts(docs, text, run, [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("sketch", BinaryType())], keep)
+
+
+def shingles(docs: DataFrame, text: str, width: int) -> DataFrame:
+    """Id, size and shingles of each document's set.
 
-    The shingles come by fragment of the global order, as the 32 bits that
-    follow those which name the fragment. Two different shingles of a pair that
-    agree in these are rarer than one in a million pairs of ordinary texts.
+    The shingles come by fragment of the global order. In sets of fewer than
+    ``LONG_SET`` they are the 32 bits that follow those which name the fragment:
+    two different shingles of a pair that agree in these are then rarer than one
+    in a thousand pairs. Sets of half that size or more have whole
+    hashes too, so that all sets similar to a long one do.
     """
     def run(texts: pa.Array) -> list[pa.Array]:
         found, first = shingle_sets(texts, width)
+        size = np.diff(first)
         part = (found >> np.uint64(62)).astype(np.int64)
-        owner = np.repeat(np.arange(len(texts)), np.diff(first))
-        edges = np.searchsorted(owner * OVERLAP_PARTS + part, np.arange(len(texts) * OVERLAP_PARTS + 1))
+        owner = np.repeat(np.arange(len(texts)), size)
+        place = owner * OVERLAP_PARTS + part
+        rows = pa.array(np.arange(len(texts) + 1) * OVERLAP_PARTS, pa.int32())
+
+        def lists(use: np.ndarray, values: np.ndarray) -> pa.Array:
+            edges = np.searchsorted(place[use[owner]], np.arange(len(texts) * OVERLAP_PARTS + 1))
+            return pa.ListArray.from_arrays(rows, split_at(edges, values[use[owner]]))
+
         short = ((found >> np.uint64(30)) & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
-        parts = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * OVERLAP_PARTS, pa.int32()), split_at(edges, short))
-        return [pa.array(np.diff(first), pa.int64()), pa.array(set_ids(found, first).view(np.int64)), pa.array(sketches(found, first), pa.binary()), parts]
+        return [pa.array(size, pa.int64()), pa.array(set_ids(found, first).view(np.int64)), lists(size < LONG_SET, short),
+                lists(size * 2 >= LONG_SET, found.view(np.int64))]
 
-    fields = [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("sketch", BinaryType()),
-              StructField("parts", ArrayType(ArrayType(IntegerType())))]
-    return map_texts(docs, text, run, fields, keep)
+    fields = [StructField("size", LongType()), StructField("node", LongType()), StructField("short", ArrayType(ArrayType(IntegerType()))),
+              StructField("whole", ArrayType(ArrayType(LongType())))]
+    return map_texts(docs, text, run, fields, []).drop("row")
 
 
 def shared_fragments(cells: pa.Table) -> pa.Table:
     """Fragment hashes of one range that more than one set has, with those sets."""
-    keys = np.concatenate([np.frombuffer(x, np.uint64) for x in cells["keys"].to_pylist()])
-    nodes = np.concatenate([np.frombuffer(x, np.int64) for x in cells["nodes"].to_pylist()])
+    keys, nodes = [], []
+    for packed, own, place in zip(*(cells[c].to_pylist() for c in ("keys", "nodes", "places"))):
+        own = np.frombuffer(own, np.int64)
+        keys.append(unpack_sorted(packed))
+        nodes.append(own[np.frombuffer(place, np.uint16 if len(own) <= 1 << 16 else np.uint32)])
+    keys, nodes = np.concatenate(keys), np.concatenate(nodes)
     order = np.argsort(keys, kind="stable")
     same = keys[order[1:]] == keys[order[:-1]]
     often = np.zeros(len(keys), bool)
@@ -181,9 +213,9 @@ def shared_fragments(cells: pa.Table) -> pa.Table:
 
 
 def sketches(found: np.ndarray, first: np.ndarray) -> list[bytes]:
-    """Whether an odd number of a set's shingles falls on each of 2**k places, two to four per shingle."""
+    """Whether an odd number of a set's shingles falls on each of 2**k places, one or two per shingle."""
     size = np.diff(first)
-    bits = np.maximum(np.log2(np.maximum(size, 1)).astype(np.int64) + 2, 3)
+    bits = np.maximum(np.log2(np.maximum(size, 1)).astype(np.int64) + 1, 3)
     edges = np.concatenate([[0], np.cumsum(1 << bits)])
     text = np.repeat(np.arange(len(size)), size)
     place = edges[text] + (mix(found) & ((np.uint64(1) << bits.astype(np.uint64)) - np.uint64(1))[text]).astype(np.int64)
@@ -226,9 +258,10 @@ def likely_pairs(table: pa.Table, percent: int, reach: int | None) -> pa.Table:
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
-def pairs_apart(members: DataFrame, joined: DataFrame, sets: DataFrame, percent: int, reach: int | None = None) -> DataFrame:
+def pairs_apart(members: DataFrame, joined: DataFrame | None, sets: DataFrame, percent: int, reach: int | None = None) -> DataFrame:
     """Likely pairs among sets that share a fragment and lie in different components."""
-    placed = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = members.withColumn("component", F.col("node")) if joined is None else \
+        members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     # Near copies share many fragments; of those with the same members one is enough.
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
                                       F.bit_xor(F.xxhash64("node")).alias("members")).filter("low <> high") \
@@ -241,15 +274,22 @@ def pairs_apart(members: DataFrame, joined: DataFrame, sets: DataFrame, percent:
     return dealt.groupBy("task").applyInArrow(lambda table: likely_pairs(table, percent, reach), "a long, b long").distinct()
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def pick(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Rows whose key is in ``keys`` or not, without exchanging all rows for a short list of keys."""
+    return rows.join(F.broadcast(keys) if keys.count() <= PICKED else keys, keys.columns, how)
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose overlaps, counted in each fragment and summed, make them similar."""
-    left, right = (texts.select(F.col("text_id").alias(f"{side}_id"), F.col("n_shingles").alias(f"{side}_size"),
-                                F.posexplode("parts").alias("part", f"{side}_set")) for side in "ab")
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("text_id").alias(f"{side}_id")), side)
+    pairs = pairs.checkpoint()
+    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    found = pick(sets, named, "left_semi").dropDuplicates(["node"])
+    left, right = (found.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size"),
+                                F.posexplode(F.arrays_zip("short", "whole")).alias("part", f"{side}_set")) for side in "ab")
     parts = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(OVERLAP_PARTS - 1))))
-    counted = parts.join(left, ["a_id", "part"]).join(right, ["b_id", "part"]) \
-        .select("a", "b", "a_size", "b_size", F.size(F.array_intersect("a_set", "b_set")).alias("overlap"))
+    shared = F.when((F.col("a_size") < LONG_SET) & (F.col("b_size") < LONG_SET), F.size(F.array_intersect("a_set.short", "b_set.short"))) \
+        .otherwise(F.size(F.array_intersect("a_set.whole", "b_set.whole")))
+    counted = parts.join(left, ["a", "part"]).join(right, ["b", "part"]).select("a", "b", "a_size", "b_size", shared.alias("overlap"))
     total = counted.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.first(F.col("a_size") + F.col("b_size")).alias("sizes"))
     return total.filter(100 * F.col("overlap") >= percent * (F.col("sizes") - F.col("overlap"))).select("a", "b")
 
@@ -260,17 +300,16 @@ def group_similar(docs: DataFrame, keep: list[str], text: str = "text", width: i
     Returns ``row`` (the columns ``keep``), ``n_shingles`` and ``group``: texts
     with the same number are linked directly or through others. A text with
     fewer words is one shingle; one without words is linked to nothing and has
-    no group.
+    no group; a null text has no words. ``percent`` is at least 50.
     """
     work_root(docs.sparkSession)
-    found = describe(docs, keep, text, width).checkpoint().withColumn("text_id", F.monotonically_increasing_id())
+    found = describe(docs, keep, text, width).checkpoint()
     members = fragment_cells(docs, text, width, percent).groupBy("part").applyInArrow(shared_fragments, "key long, node long").checkpoint()
-    # One text stands for each set.
-    sets = found.groupBy("node").agg(F.min(F.struct("text_id", F.col("n_shingles").alias("size"), "sketch")).alias("s")).select("node", "s.*").checkpoint()
+    sets = found.groupBy("node").agg(F.min(F.struct(F.col("n_shingles").alias("size"), "sketch")).alias("s")).select("node", "s.*").checkpoint()
+    hashes = shingles(docs, text, width)
 
-    nothing = members.select("node", F.col("node").alias("component")).limit(0)
-    links = similar_pairs(pairs_apart(members, nothing, sets, percent, REACH), sets, found, percent).checkpoint()
-    links = links.union(similar_pairs(pairs_apart(members, components(links), sets, percent), sets, found, percent)).checkpoint()
+    links = similar_pairs(pairs_apart(members, None, sets, percent, REACH), hashes, percent).checkpoint()
+    links = links.union(similar_pairs(pairs_apart(members, components(links), sets, percent), hashes, percent)).checkpoint()
     groups = components(links)
     return found.join(groups, "node", "left").select("row", "n_shingles", F.when(
         F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("group"))
@@ -285,9 +324,13 @@ def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.xxhash64(docs["doc_id"], docs["text"]).alias("key"))
     found = group_similar(rows.select("row.doc_id", "key", "row.text"), ["doc_id", "key"], width=width, percent=percent)
     alone = F.when(F.col("group").isNull(), F.col("row.key"))
-    first = found.groupBy("group", alone.alias("alone")) \
-        .agg(F.min(F.struct(F.isnull("row.doc_id").alias("nameless"), "row.doc_id", "row.key"))["key"].alias("key"))
-    return rows.join(first.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    copies = found.groupBy("group", alone.alias("alone"), "row.key").agg(F.count("*").alias("n"), F.first("row.doc_id").alias("doc_id"))
+    best = copies.groupBy("group", "alone").agg(F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key"))["key"].alias("best"))
+    judged = copies.join(best, copies["group"].eqNullSafe(best["group"]) & copies["alone"].eqNullSafe(best["alone"])) \
+        .select("key", "n", (F.col("key") == F.col("best")).alias("stays")).checkpoint()
+    kept = pick(rows, judged.filter("not stays").select("key"), "left_anti")
+    repeated = judged.filter("stays and n > 1").select("key")
+    return pick(kept, repeated, "left_anti").union(pick(kept, repeated, "left_semi").dropDuplicates(["key"])).select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

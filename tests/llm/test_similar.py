@@ -6,7 +6,7 @@ import re
 import pytest
 
 from cardwatch.llm import similar as S
-from cardwatch.llm.graph import components
+from cardwatch.operators.components import components
 
 
 def sets(text, width):
@@ -78,3 +78,11 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 300)] + [(500, 500), (7, 3)]
     got = dict(components(spark.createDataFrame(links, "x long, y long")).collect())
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 300)}}
+
+
+@pytest.mark.parametrize("size", [60_000, 9_000])
+def test_very_long_texts_at_the_threshold(spark, size):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n + 2))
+    rows = [(1, words("a", size)), (2, words("a", size * 9 // 10)), (3, words("b", size)), (4, words("b", size * 9 // 10 - 1))]
+    found = {r["row"]["doc_id"]: r["group"] for r in S.group_similar(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect()}
+    assert found[1] == found[2] and found[3] != found[4]
