@@ -24,9 +24,9 @@ from pyspark.sql.types import StringType, StructField
 from cardwatch.llm.text import map_texts
 from cardwatch.sources.tables import read_table
 
-# Comments, elements whose content is no text of the page, and tags. An element closed in its own tag has no content.
+# Comments, elements whose content is no text of the page, and tags. Of those only a drawing can be closed in its own tag.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(script|style|title|textarea|noscript|template|svg|iframe|select|button|object)\b(?!(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>)[^>]*+>.*?(?:</\1\s*>|\Z)
+    |<(script|style|title|textarea|noscript|template|svg|iframe|select|button|object)\b(?!(?<=<svg)(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>)[^>]*+>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][a-z0-9-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<[/!?a-z][^>]*+(?:>|\Z)""", re.I | re.S | re.X)
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
@@ -36,6 +36,8 @@ SPACES = frozenset(("br", "td", "th", "img", "input"))
 HOLDERS = BLOCKS - frozenset("p hr dd dt li tr h1 h2 h3 h4 h5 h6 html body".split())
 MAIN = frozenset(("article", "main"))
 ASIDE = frozenset(("nav", "footer", "aside", "form", "menu", "dialog", "head"))
+# Begin the names of elements whose whole content is no part of an article, even if it is marked up as one.
+ANSWERS = frozenset("comment comments disqus recommended related reply replies respond".split())
 # Words in the class, id or role of elements that are not part of an article.
 ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie
     cookies consent disqus footer form login menu modal nav navbar navigation newsletter notice notices notification pager pagination
@@ -53,14 +55,25 @@ class Block(NamedTuple):
 
 
 def place_of(tag: str, attributes: str, around: int) -> int:
-    """What an element says about its content; inside an article a header is part of it."""
-    if attributes:
-        for match in NAMES.finditer(attributes):
-            if match[4] or not ASIDE_WORDS.isdisjoint(w.lower() for w in NAME_PART.findall(match[1] or match[2] or match[3] or "")):
-                return -1
-    if tag in ASIDE or tag == "header" and around < 1:
-        return -1
-    return 1 if tag in MAIN else around
+    """What an element says about its content; inside an article a header is part of it.
+
+    -2 holds for everything inside. -1 ends where an article begins, as names
+    like "has-sidebar" also stand on elements around a whole page. An article's
+    own names count only if they say that it is a comment.
+    """
+    if around == -2:
+        return -2
+    place = 1 if tag in MAIN else around
+    for match in NAMES.finditer(attributes or ""):
+        if match[4]:
+            return -2
+        for name in (match[1] or match[2] or match[3] or "").split():
+            words = [w.lower() for w in NAME_PART.findall(name)]
+            if words and words[0] in ANSWERS and (tag not in MAIN or len(words) == 1):
+                return -2
+            if tag not in MAIN and not ASIDE_WORDS.isdisjoint(words):
+                place = -1
+    return -1 if tag in ASIDE or tag == "header" and around < 1 else place
 
 
 def read_blocks(page: str) -> list[Block]:
@@ -72,7 +85,7 @@ def read_blocks(page: str) -> list[Block]:
         nonlocal links
         words = html.unescape("".join(text)).split()
         if words:
-            blocks.append(Block(" ".join(words), len(words), min(links, len(words)), place))
+            blocks.append(Block(" ".join(words), len(words), min(links, len(words)), max(place, -1)))
         text.clear()
         links = 0
 

@@ -36,8 +36,11 @@ SHINGLE = 3
 PERCENT = 90
 # Fragments beyond the number of differences, so that small sets rarely depend on empty ones.
 SPARE = 2
-# Ranges of fragment hashes that are compared apart, and fragments in which overlaps are counted.
+# Text whose shingles a task holds at once.
+SLICE_BYTES = 2 << 20
+# Ranges of fragment hashes that are compared apart: at least so many, and one for so much text. Fragments in which overlaps are counted.
 PARTS = 256
+PART_BYTES = 8 << 20
 OVERLAP_PARTS = 4
 # Sets from this size on are compared by whole hashes.
 LONG_SET = 8192
@@ -124,7 +127,7 @@ def fragment_keys(found: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
 CELL = StructType([StructField("part", IntegerType()), *(StructField(name, BinaryType()) for name in ("keys", "nodes", "places"))])
 
 
-def fragment_cells(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
+def fragment_cells(docs: DataFrame, text: str, width: int, percent: int, ranges: int) -> DataFrame:
     """The fragment hashes of many documents travel together, as one row for each range of hashes."""
     cell_type = pa.list_(pa.struct([("part", pa.int32()), ("keys", pa.binary()), ("nodes", pa.binary()), ("places", pa.binary())]))
 
@@ -133,7 +136,7 @@ def fragment_cells(docs: DataFrame, text: str, width: int, percent: int) -> Data
         keys, owners = fragment_keys(found, first, percent)
         order = np.argsort(keys, kind="stable")
         keys, owners, nodes = keys[order], owners[order], set_ids(found, first)
-        edges = np.searchsorted(keys >> np.uint64(56), np.arange(PARTS + 1, dtype=np.uint64))
+        edges = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
         cells = []
         for p, (a, b) in enumerate(zip(edges, edges[1:])):
             if a < b:  # each set is named once, and its fragments by its place among the sets
@@ -143,7 +146,7 @@ def fragment_cells(docs: DataFrame, text: str, width: int, percent: int) -> Data
         return [pa.array([cells] + [None] * (len(texts) - 1), cell_type)]
 
     texts = docs.select(docs[f"`{text}`"].alias("text"), F.lit(True).alias("kept"))
-    found = map_texts(texts, "text", run, [StructField("cells", ArrayType(CELL))], ["kept"])
+    found = map_texts(texts, "text", run, [StructField("cells", ArrayType(CELL))], ["kept"], SLICE_BYTES)
     return found.filter("cells is not null").select(F.explode("cells").alias("c")).select("c.*")
 
 
@@ -153,7 +156,7 @@ def describe(docs: DataFrame, keep: list[str], text: str, width: int) -> DataFra
         found, first = shingle_sets(texts, width)
         return [pa.array(np.diff(first), pa.int64()), pa.array(set_ids(found, first).view(np.int64)), pa.array(sketches(found, first), pa.binary())]
 
-    return map_texts(docs, text, run, [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("sketch", BinaryType())], keep)
+    return map_texts(docs, text, run, [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("sketch", BinaryType())], keep, SLICE_BYTES)
 
 
 def shingles(docs: DataFrame, text: str, width: int) -> DataFrame:
@@ -183,7 +186,7 @@ def shingles(docs: DataFrame, text: str, width: int) -> DataFrame:
 
     fields = [StructField("size", LongType()), StructField("node", LongType()), StructField("short", ArrayType(ArrayType(IntegerType()))),
               StructField("whole", ArrayType(ArrayType(LongType())))]
-    return map_texts(docs, text, run, fields, []).drop("row")
+    return map_texts(docs, text, run, fields, [], SLICE_BYTES).drop("row")
 
 
 def shared_fragments(cells: pa.Table) -> pa.Table:
@@ -304,7 +307,8 @@ def group_similar(docs: DataFrame, keep: list[str], text: str = "text", width: i
     """
     work_root(docs.sparkSession)
     found = describe(docs, keep, text, width).checkpoint()
-    members = fragment_cells(docs, text, width, percent).groupBy("part").applyInArrow(shared_fragments, "key long, node long").checkpoint()
+    size = docs.agg(F.sum(F.octet_length(docs[f"`{text}`"].cast("string")))).first()[0] or 0
+    members = fragment_cells(docs, text, width, percent, max(PARTS, -(-size // PART_BYTES))).groupBy("part").applyInArrow(shared_fragments, "key long, node long").checkpoint()
     sets = found.groupBy("node").agg(F.min(F.struct(F.col("n_shingles").alias("size"), "sketch")).alias("s")).select("node", "s.*").checkpoint()
     hashes = shingles(docs, text, width)
 

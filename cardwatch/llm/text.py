@@ -170,10 +170,10 @@ def split_at(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
-def map_texts(rows: DataFrame, text: str, function, fields: list[StructField], keep: list[str]) -> DataFrame:
+def map_texts(rows: DataFrame, text: str, function, fields: list[StructField], keep: list[str], limit: int = SLICE_BYTES) -> DataFrame:
     """Add columns computed from whole texts.
 
-    ``function`` takes an Arrow array of texts and returns an array for each of
+    ``function`` takes an Arrow array of texts, of at most ``limit`` bytes or one longer text, and returns an array for each of
     ``fields``. The columns ``keep`` of ``rows`` travel inside the struct
     column ``row``, so no name of theirs can clash with a new one.
     """
@@ -182,7 +182,7 @@ def map_texts(rows: DataFrame, text: str, function, fields: list[StructField], k
     schema = StructType([packed.schema["row"], *fields])
 
     def run(batches):
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", limit):
             yield pa.RecordBatch.from_arrays([part.column("row"), *function(part.column("text"))],
                                              names=schema.fieldNames())
 

@@ -13,7 +13,12 @@ PAGES = [
     ("<article><p title='a > b'>In a title</p><p>" + "x " * 200_000 + "</p></article>", "In a title\n" + ("x " * 200_000).strip()),
     ("<article><p>one <svg class=\"icon\"/> two</p><p>three <svg aria-label='a > b' /> four <svg><path d='M0'/><text>x</text></svg>five</p></article>",
      "one two\nthree four five"),
+    ("<main class='layout has-sidebar'><p>Kept.</p><div class='sidebar'><p>Not kept</p></div></main>", "Kept."),
+    ("<div class='page with-sidebar no-comments'><article class='post share-on'><p>Kept too.</p></article></div>", "Kept too."),
+    ("<article><p>Text.</p></article><section class='comments'><article><p>A reader's words</p></article></section><article class='comment'>More</article>", "Text."),
+    ("<article><p>Before.</p><script type='x'/>var a=1;</script><p>After.</p></article>", "Before.\nAfter."),
 ]
+PAGES += PAGES[:2]
 
 
 def test_main_text(spark):
