@@ -185,5 +185,6 @@ def map_texts(rows: DataFrame, text: str, function, fields: list[StructField], k
         for part in slices(batches, "text", limit):
             yield pa.RecordBatch.from_arrays([part.column("row"), *function(part.column("text"))],
                                              names=schema.fieldNames())
+        pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
     return packed.mapInArrow(run, schema)
