@@ -27,6 +27,25 @@ def floor_to(col, unit_micros: int) -> Column:
     return F.timestamp_micros(m - F.pmod(m, F.lit(unit_micros)))
 
 
+def utc_date(col) -> Column:
+    """The UTC date of a TIMESTAMP, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(micros(col) / F.lit(DAY)).cast("int"))
+
+
+def utc_hour(col) -> Column:
+    """The UTC hour of day (0 to 23) of a TIMESTAMP."""
+    return F.pmod(F.floor(micros(col) / F.lit(HOUR)), F.lit(24)).cast("int")
+
+
+def utc_text(col) -> Column:
+    """A TIMESTAMP as ISO-8601 text in UTC, with microseconds and a closing Z."""
+    in_day = F.pmod(micros(col), F.lit(DAY))
+    part = [F.floor(in_day / F.lit(unit)) % size for unit, size in
+            [(HOUR, 24), (MINUTE, 60), (MICROS_PER_SECOND, 60), (1, MICROS_PER_SECOND)]]
+    return F.when(micros(col).isNotNull(),
+                  F.format_string("%sT%02d:%02d:%02d.%06dZ", utc_date(col).cast("string"), *part))
+
+
 def default_as_of(df: DataFrame, ts: str, as_of=None) -> Column:
     """``as_of`` as a column; by default the table's greatest ``ts``.
 

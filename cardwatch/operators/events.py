@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions import wire
+from cardwatch.functions.timecols import HOUR, floor_to, utc_date
 
 REASON_EMPTY = "Kafka message value is empty"
 REASON_UTF8 = "Kafka message is not valid UTF-8"
@@ -19,18 +20,27 @@ REASON_MISSING = "Kafka transaction is missing required fields: "
 REASON_INVALID = "Kafka transaction has invalid field values"
 
 
+def computed_once(value: Column) -> Column:
+    """Keep the optimizer from copying a costly expression into later filters and columns.
+
+    It copies only deterministic expressions. A partition number is not one,
+    and it is never negative, so the value stays the same.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)
+
+
 def parse_events(messages: DataFrame, value: str = "msg_value", keep: tuple = ("kafka_partition", "msg_offset"),
                  pattern: str = wire.EVENT_TS_PATTERN) -> DataFrame:
     """Decode each message into the ten typed fields, the raw text and ``event_ts``.
 
     Extra columns in ``keep`` are carried through. A hidden ``_v`` column
-    holds the parsed VARIANT for later checks.
+    holds the parsed VARIANT for later checks. Filters on the result run after
+    parsing, so filter ``messages`` itself by arrival time or partition.
     """
     text = wire.utf8_text(F.col(value))
-    v = wire.parse_lenient(text)
     base = messages.select(*keep, F.col(value).alias("_bytes"), wire.lenient_text(F.col(value)).alias("raw_value"),
                            text.alias("_text"))
-    base = base.withColumn("_v", wire.parse_lenient(F.col("_text")))
+    base = base.withColumn("_v", computed_once(wire.parse_lenient(F.col("_text"))))
     v = F.col("_v")
     fields = [wire.typed(v, name, kind).alias(name) for name, kind in wire.EVENT_FIELDS]
     out = base.select("*", *fields)
@@ -43,8 +53,8 @@ def _flags(parsed: DataFrame) -> DataFrame:
         has_all = has_all & F.col(name).isNotNull()
     return parsed.select(
         "*",
-        F.coalesce(F.col("transaction_id").isNotNull(), F.lit(False)).alias("is_valid_json"),
-        F.coalesce(has_all, F.lit(False)).alias("has_required_fields"),
+        F.col("transaction_id").isNotNull().alias("is_valid_json"),
+        F.coalesce(computed_once(has_all), F.lit(False)).alias("has_required_fields"),
         F.coalesce(F.col("event_ts").isNotNull(), F.lit(False)).alias("has_valid_event_ts"))
 
 
@@ -74,6 +84,16 @@ def reject_reason(classified: DataFrame) -> Column:
             .when(~is_valid(), F.lit(REASON_INVALID)))
 
 
+def storable(classified: DataFrame) -> DataFrame:
+    """Also take a message as invalid when its amount is too large for the store's DECIMAL(12,2).
+
+    Adds ``amount_cents``, the amount as it is stored. The message is then
+    quarantined for an invalid field value instead of being stored without its amount.
+    """
+    out = classified.withColumn("amount_cents", computed_once(wire.number_as_decimal(F.col("_v"), "amount")))
+    return out.withColumn("has_required_fields", F.col("has_required_fields") & F.col("amount_cents").isNotNull())
+
+
 def quarantine_events(classified: DataFrame, keep=("kafka_partition", "msg_offset", "ingest_ts")) -> DataFrame:
     """Every rejected message with its first reason."""
     out = classified.withColumn("reason", reject_reason(classified)).filter(F.col("reason").isNotNull())
@@ -82,7 +102,7 @@ def quarantine_events(classified: DataFrame, keep=("kafka_partition", "msg_offse
 
 def quarantine_summary(classified: DataFrame) -> DataFrame:
     """Rejects per UTC arrival date and reason, with their share of that date's messages."""
-    day = F.to_date("ingest_ts")
+    day = utc_date("ingest_ts")
     tagged = classified.select(day.alias("ingest_date"), reject_reason(classified).alias("reason"))
     per_day = tagged.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("_all"))
     rejects = tagged.filter(F.col("reason").isNotNull()).groupBy("ingest_date", "reason").agg(
@@ -109,7 +129,7 @@ def stored_transactions(valid: DataFrame, keep_arrival: bool = False) -> DataFra
     out = latest.select("transaction_id", "_r.user_id", "event_ts", "_r.amount", "_r.merchant_id",
                         "_r.merchant_cat", "_r.country", "_r.device_id", "_r.ip_address",
                         F.col("_r.is_fraud").cast("int").alias("is_fraud"),
-                        F.to_date("event_ts").alias("event_date"), F.col("_r._arrival").alias("arrival"))
+                        utc_date("event_ts").alias("event_date"), F.col("_r._arrival").alias("arrival"))
     return out if keep_arrival else out.drop("arrival")
 
 
@@ -131,7 +151,7 @@ def late_event_audit(classified: DataFrame, bucket: str = "minute") -> DataFrame
     out = within.join(carry, "_b", "left")
     frontier = F.greatest("_in", "_carry")
     out = out.withColumn("_late", (F.unix_micros(frontier) - F.unix_micros("event_ts")).cast("double") / 1e6)
-    return out.groupBy(F.date_trunc("hour", "ingest_ts").alias("ingest_hour")).agg(
+    return out.groupBy(floor_to("ingest_ts", HOUR).alias("ingest_hour")).agg(
         F.count(F.lit(1)).alias("valid_rows"),
         F.count(F.when(F.col("_late") > 120, 1)).alias("late_rows"),
         F.max("_late").alias("max_lateness_s"))

@@ -11,9 +11,10 @@ is spread over one task per day. A partition for day D holds
   so that the count of rows before ``t - span`` on that day is a growing
   frame at ``t``.
 
-Counts over long frames are differences of growing totals plus whole-day
-totals from a small table with one row per user and day. No frame
-recomputes over a 30-day buffer, so cost stays linear in the rows.
+Every frame is the difference of two growing totals, which Spark updates row by
+row, plus whole-day totals from a small table with one row per user and day.
+Distinct counts work the same way (see ``_distinct_within``). So cost stays
+linear in the rows, however many payments a short frame holds.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.timecols import DAY, HOUR, MINUTE, default_as_of, micros, shift
+from cardwatch.functions.timecols import DAY, HOUR, MINUTE, default_as_of, floor_to, micros, shift, utc_date
 
 DAY_NUM = "_day_num"
 
@@ -51,6 +52,36 @@ def _when_kind(kinds, value) -> Column:
     return F.when(cond, value)
 
 
+def _up_to(w, lag: int):
+    """The growing frame of rows at least ``lag`` microseconds before the current one."""
+    return w.rangeBetween(Window.unboundedPreceding, -lag)
+
+
+def _count_within(flag: Column, w, span: int) -> Column:
+    """How many flagged rows lie in [t - span, t]: those up to t, less those before t - span."""
+    return F.count(flag).over(_up_to(w, 0)) - F.count(flag).over(_up_to(w, span + 1))
+
+
+def _mark_runs(rows: DataFrame, user: str, value: Column, span: int, name: str) -> DataFrame:
+    """Flag the first and last row of each run of one value whose gaps are at most ``span``.
+
+    A value is present in [t - span, t] exactly from the start of a run until
+    ``span`` after its end. The rows must already be partitioned by user and part.
+    """
+    rows = rows.withColumn(f"_{name}", value)
+    w = Window.partitionBy(user, "_part", f"_{name}").orderBy("_pos")
+    pos, present = F.col("_pos"), F.col(f"_{name}").isNotNull()
+    gap_before, gap_after = pos - F.lag("_pos").over(w), F.lead("_pos").over(w) - pos
+    starts = present & F.coalesce(gap_before > span, F.lit(True))
+    ends = present & F.coalesce(gap_after > span, F.lit(True))
+    return rows.select("*", F.when(starts, 1).alias(f"_{name}_starts"), F.when(ends, 1).alias(f"_{name}_ends"))
+
+
+def _distinct_within(name: str, w, span: int) -> Column:
+    """How many distinct values lie in [t - span, t]: runs begun up to t, less runs ended before t - span."""
+    return F.count(f"_{name}_starts").over(_up_to(w, 0)) - F.count(f"_{name}_ends").over(_up_to(w, span + 1))
+
+
 def daily_activity(rows: DataFrame, user: str, ts: str, amount: str) -> DataFrame:
     """One row per user and active UTC day: row count and amount sum."""
     return (rows.groupBy(user, _day_num(ts).alias(DAY_NUM))
@@ -86,22 +117,26 @@ def transaction_velocity(ledger: DataFrame, user: str = "user_id", ts: str = "ev
         since_col = since if isinstance(since, Column) else F.lit(since).cast("timestamp")
         rows = rows.filter(F.col(ts) >= F.timestamp_micros(micros(since_col) - F.lit(31 * DAY)))
 
-    u = _kind_rows(rows, ts, halo_micros=HOUR, shifted_days=30)
+    recent, short = (0, 1), 10 * MINUTE
+    # One shuffle by user and part serves every window below.
+    u = _kind_rows(rows, ts, halo_micros=HOUR, shifted_days=30).repartition(user, "_part")
+    u = _mark_runs(u, user, _when_kind(recent, F.col(merchant)), short, "merchants")
+    u = _mark_runs(u, user, _when_kind(recent, F.col(country)), short, "countries")
     w = Window.partitionBy(user, "_part").orderBy("_pos")
-    f10 = w.rangeBetween(-10 * MINUTE, 0)
-    f1h = w.rangeBetween(-HOUR, 0)
-    f_hi = w.rangeBetween(Window.unboundedPreceding, -HOUR)
-    f_lt = w.rangeBetween(Window.unboundedPreceding, -1)
+    f_hi, f_lt = _up_to(w, HOUR), _up_to(w, 1)
     f_all = w.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     one = F.lit(1)
-    recent = (0, 1)
+    sum_type = rows.select(F.sum(amount)).schema[0].dataType
+    paid = _when_kind(recent, F.col(amount))
+    paid_before = F.coalesce(F.sum(paid).over(_up_to(w, short + 1)), F.lit(0).cast("decimal(12,2)"))
     feats = u.select(
         "*",
-        F.count(_when_kind(recent, one)).over(f10).alias("txn_count_10m"),
-        F.sum(_when_kind(recent, F.col(amount))).over(f10).alias("total_amount_10m"),
-        F.size(F.collect_set(_when_kind(recent, F.col(merchant))).over(f10)).cast("long").alias("unique_merchants_10m"),
-        F.size(F.collect_set(_when_kind(recent, F.col(country))).over(f10)).cast("long").alias("unique_countries_10m"),
-        F.count(_when_kind(recent, one)).over(f1h).alias("txn_count_1h"),
+        _count_within(_when_kind(recent, one), w, short).alias("txn_count_10m"),
+        F.when(_count_within(paid, w, short) > 0, F.sum(paid).over(_up_to(w, 0)) - paid_before)
+        .cast(sum_type).alias("total_amount_10m"),
+        _distinct_within("merchants", w, short).alias("unique_merchants_10m"),
+        _distinct_within("countries", w, short).alias("unique_countries_10m"),
+        _count_within(_when_kind(recent, one), w, HOUR).alias("txn_count_1h"),
         F.count(_when_kind((0,), one)).over(f_hi).alias("_a_hi"),
         F.count(_when_kind((1,), one)).over(f_hi).alias("_h_hi"),
         F.count(_when_kind((2,), one)).over(f_lt).alias("_s_lt"),
@@ -166,7 +201,7 @@ def trailing_counts(ledger: DataFrame, user: str = "user_id", ts: str = "event_t
     one = F.lit(1)
     out = u.select(
         "*",
-        F.count(_when_kind((0, 1), one)).over(w.rangeBetween(-HOUR, 0)).alias("txn_count_1h"),
+        _count_within(_when_kind((0, 1), one), w, HOUR).alias("txn_count_1h"),
         F.count(_when_kind((0,), one)).over(w.rangeBetween(Window.unboundedPreceding, 0)).alias("_own_le"),
         F.count(_when_kind((3,), one)).over(w.rangeBetween(Window.unboundedPreceding, -1)).alias("_prev_lt"),
         F.count(_when_kind((3,), one)).over(w.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_prev_all"),
@@ -230,7 +265,7 @@ def daily_totals(ledger: DataFrame, as_of=None, user: str = "user_id", ts: str =
     lo = F.timestamp_micros(micros(t) - F.lit(30 * DAY))
     hi = F.timestamp_micros(micros(t) - F.lit(HOUR))
     rows = ledger.filter((F.col(ts) >= lo) & (F.col(ts) <= hi))
-    return rows.groupBy(user, F.to_date(ts).alias("day")).agg(
+    return rows.groupBy(user, utc_date(ts).alias("day")).agg(
         F.count(F.lit(1)).alias("daily_txn_count"), F.sum("amount").alias("daily_amount"))
 
 
@@ -259,7 +294,7 @@ def velocity_flags(recent: DataFrame, baseline: DataFrame, user: str = "user_id"
 
 def user_hourly_stats(ledger: DataFrame, user: str = "user_id", ts: str = "event_ts") -> DataFrame:
     """Per user and UTC hour: count, total, mean and largest amount, fraud count."""
-    return ledger.groupBy(user, F.date_trunc("hour", ts).alias("bucket")).agg(
+    return ledger.groupBy(user, floor_to(ts, HOUR).alias("bucket")).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum("amount").alias("total_amount"),
         F.avg(F.col("amount").cast("double")).alias("avg_amount"),

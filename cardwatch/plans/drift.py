@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.timecols import HOUR, default_as_of, micros
+from cardwatch.functions.timecols import HOUR, default_as_of, floor_to, micros
 from cardwatch.operators import drift as D
 from cardwatch.operators.velocity import transaction_velocity
 from cardwatch.plans.ledger import TRANSACTION_VELOCITY_SQL
@@ -44,7 +44,7 @@ def drift_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 def hourly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of each model input per UTC hour over the whole history."""
     v = transaction_velocity(read_table(spark, data_dir, "txn_ledger"))
-    long = _inputs_long(v).withColumn("hour", F.date_trunc("hour", "event_ts"))
+    long = _inputs_long(v).withColumn("hour", floor_to("event_ts", HOUR))
     rep = D.with_alerts(D.psi(long, baseline(spark, data_dir), groups=["hour"]))
     return rep.select("hour", "feature", "actual_rows", "psi", "severity", "alert")
 

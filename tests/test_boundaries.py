@@ -3,11 +3,13 @@
 import datetime as dt
 import math
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.functions import features as FX
+from cardwatch.functions.timecols import utc_date, utc_text
 from cardwatch.operators import drift as D
 from cardwatch.operators import events as E
 from cardwatch.operators import graph as G
@@ -15,6 +17,7 @@ from cardwatch.operators import metrics as Q
 from cardwatch.operators import monitor as M
 from cardwatch.operators import velocity as V
 from cardwatch.operators import wide as W
+from cardwatch.plans import topic
 
 T0 = dt.datetime(2025, 6, 10, 12, 0, 0)
 LEDGER = ("transaction_id string, user_id string, event_ts timestamp, amount decimal(12,2), merchant_id string, "
@@ -22,7 +25,6 @@ LEDGER = ("transaction_id string, user_id string, event_ts timestamp, amount dec
 
 
 def ledger_rows(spark, rows):
-    from decimal import Decimal
     full = [(r[0], r[1], r[2], Decimal(str(r[3])), *(list(r[4:]) + [None] * (10 - len(r)))) for r in rows]
     return spark.createDataFrame(full, LEDGER)
 
@@ -107,7 +109,6 @@ def test_velocity_matches_brute_force_across_days(spark):
         t = t.replace(microsecond=rnd.choice([0, 0, 1, 999999]))
         rows.append((f"t{i}", u, t, round(rnd.uniform(-5, 500), 2), rnd.choice(["m1", "m2", None]),
                      rnd.choice(["IN", "US", None])))
-    from decimal import Decimal
     dec_rows = [(a, b, c, Decimal(str(d)), e, None, f) for a, b, c, d, e, f in rows]
     led = ledger_rows(spark, dec_rows)
     got = {r["transaction_id"]: r for r in V.transaction_velocity(led).collect()}
@@ -254,3 +255,38 @@ def test_burst_across_midnight_is_one_run(spark):
     out = V.payment_bursts(ledger_rows(spark, rows)).collect()
     assert len(out) == 1 and out[0]["payments"] == 30
     assert out[0]["burst_start"] == start and out[0]["burst_end"] == start + dt.timedelta(seconds=87)
+
+
+def test_messages_are_parsed_once(spark, sf001):
+    """Filters on parsed fields must not repeat the parser in the plan."""
+    plan = topic.valid_events(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_hours_and_dates_are_utc_in_any_session(spark):
+    instant = dt.datetime(2025, 6, 7, 23, 30, 15, 42, tzinfo=dt.timezone.utc)    # a Saturday
+    rows = spark.createDataFrame([(instant,)], "t timestamp").select(
+        utc_text("t").alias("text"), F.date_format(utc_date("t"), "yyyy-MM-dd").alias("day"), *FX.calendar_features("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert tuple(rows.first()) == ("2025-06-07T23:30:15.000042Z", "2025-06-07", 23, 5, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_distinct_counts_follow_runs_of_each_value(spark):
+    """One busy user with equal times, returning values and nulls, against a plain count."""
+    rng = random.Random(5)
+    start = dt.datetime(2025, 6, 1, 23, 0)
+    rows = [(f"t{i}", "u", start + dt.timedelta(minutes=rng.randrange(120)), Decimal(rng.randrange(100)),
+             rng.choice(["a", "b", "c", "d", None]), rng.choice(["IN", "US", None])) for i in range(150)]
+    frame = spark.createDataFrame(rows, "transaction_id string, user_id string, event_ts timestamp, amount decimal(12,2), "
+                                        "merchant_id string, country string")
+    got = {r.transaction_id: (r.txn_count_10m, r.total_amount_10m, r.unique_merchants_10m, r.unique_countries_10m, r.txn_count_1h)
+           for r in V.transaction_velocity(frame).collect()}
+    for key, _, t, *_ in rows:
+        near = [r for r in rows if t - dt.timedelta(minutes=10) <= r[2] <= t]
+        hour = [r for r in rows if t - dt.timedelta(hours=1) <= r[2] <= t]
+        assert got[key] == (len(near), sum(r[3] for r in near), len({r[4] for r in near} - {None}),
+                            len({r[5] for r in near} - {None}), len(hour))
