@@ -394,3 +394,19 @@ def payment_bursts(ledger: DataFrame, small: float = 50.0, gap_seconds: float =
         F.min("_start").alias("burst_start"), F.max("_end").alias("burst_end"), F.sum("_n").alias("payments"),
         F.sum("_amt").alias("total_amount"), F.sum("_fraud").alias("fraud_payments"))
     return runs.filter(F.col("payments") >= min_payments).drop("_run")
+
+
+def compromised_merchants(ledger: DataFrame, user: str = "user_id", ts: str = "event_ts", merchant: str = "merchant_id",
+                          label: str = "is_fraud") -> DataFrame:
+    """Per merchant, how many of its customers were hit by fraud after first paying there, against all users' share.
+
+    Payments are combined per merchant and user before anything is joined, so
+    neither a busy user nor a large merchant adds more than one row per pair.
+    """
+    users = ledger.groupBy(user).agg(F.min(F.when(F.col(label) == 1, F.col(ts))).alias("_fraud"))
+    expected = users.select(F.count("_fraud") / F.count("*")).scalar()
+    visits = ledger.filter(F.col(merchant).isNotNull()).groupBy(merchant, user).agg(F.min(ts).alias("_first"))
+    out = visits.join(users, user).groupBy(merchant).agg(
+        F.count("*").alias("customers"), F.count(F.when(F.col("_first") < F.col("_fraud"), 1)).alias("victims"))
+    out = out.withColumn("victim_share", F.col("victims") / F.col("customers")).withColumn("expected_share", expected)
+    return out.withColumn("lift", F.try_divide("victim_share", "expected_share"))

@@ -259,3 +259,21 @@ SELECT user_id, device_id, min(ts) AS burst_start, max(ts) AS burst_end, count(*
        sum(amount) AS total_amount, count(*) FILTER (WHERE is_fraud = 1) AS fraud_payments
 FROM g GROUP BY user_id, device_id, run HAVING count(*) >= 20
 """
+
+
+def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants whose customers were hit by fraud unusually often after paying there."""
+    return V.compromised_merchants(ledger(spark, data_dir))
+
+
+COMPROMISED_MERCHANTS_SQL = f"""
+WITH {_T},
+u AS (SELECT user_id, min(ts) FILTER (WHERE is_fraud = 1) AS fraud FROM t GROUP BY user_id),
+e AS (SELECT count(fraud) / count(*) AS expected_share FROM u),
+v AS (SELECT merchant_id, user_id, min(ts) AS first FROM t WHERE merchant_id IS NOT NULL GROUP BY merchant_id, user_id),
+m AS (SELECT merchant_id, count(*) AS customers, count(*) FILTER (WHERE first < fraud) AS victims
+      FROM v JOIN u USING (user_id) GROUP BY merchant_id)
+SELECT merchant_id, customers, victims, victims / customers AS victim_share, expected_share,
+       victims / customers / nullif(expected_share, 0) AS lift
+FROM m, e
+"""

@@ -17,6 +17,7 @@ from cardwatch.functions.features import MODEL_FEATURES, SERVING_VOCABULARY
 from cardwatch.ml import explain as X
 from cardwatch.ml import training as T
 from cardwatch.ml.scoring import score
+from cardwatch.operators import graph as G
 from cardwatch.operators import wide as W
 from cardwatch.operators.features import model_features as _model_features
 from cardwatch.operators.metrics import average_precision, promotion_verdict
@@ -206,6 +207,28 @@ def train_wide_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "std_ap double, is_best boolean")
 
 
+def graph_lift(spark: SparkSession, data_dir: str, preset: dict = T.WIDE_PRESET) -> DataFrame:
+    """What card-device graph features add to the wide model: held-out average precision with and without them.
+
+    Both models see the same folds. Each fold's graph is built from the other
+    folds' rows. One row per fold and one for all held-out scores together.
+    """
+    df, features, _ = wide_table(spark, data_dir)
+    device = F.col("DeviceInfo") if "DeviceInfo" in df.columns else F.lit(None).cast("string")
+    links = [F.col("card1").alias("_card"), device.alias("_device"), F.col("TransactionAmt").alias("_amount"), F.col("TransactionDT").alias("_at")]
+
+    def with_graph(rows, fold):
+        return G.held_out_graph_features(rows, fold, card="_card", device="_device", amount="_amount",
+                                         order=("_at", "TransactionID")), G.GRAPH_FEATURES
+
+    tabular, graph = (T.cross_validate(df, features, "isFraud", ["TransactionID"], preset, smote_id="TransactionID",
+                                       carry=links, fold_features=extra).metrics for extra in (None, with_graph))
+    out = tabular.withColumnRenamed("average_precision", "tabular_auprc").join(
+        graph.select("fold", F.col("average_precision").alias("graph_auprc")), "fold")
+    return out.select("fold", "rows", "frauds", "tabular_auprc", "graph_auprc",
+                      (F.col("graph_auprc") - F.col("tabular_auprc")).alias("lift"))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top twenty features of the kept wide model by mean loss reduction per split."""
     path = model_dir(spark, "wide", data_dir)

@@ -138,3 +138,19 @@ u AS (SELECT DISTINCT user_id FROM v WHERE is_valid)
 SELECT u.user_id, b.user_id IS NOT NULL AS found, avg_daily_txn_count, stddev_daily_txn_count, avg_daily_amount, p95_daily_amount
 FROM u LEFT JOIN b USING (user_id)
 """
+
+
+def request_retry_collapse(spark: SparkSession, data_dir: str, gap_seconds: int = 5) -> DataFrame:
+    """Scoring requests without their clients' retries, with the number of retries of each."""
+    return R.collapse_retries(read_table(spark, data_dir, "score_requests"), gap_seconds)
+
+
+REQUEST_RETRY_COLLAPSE_SQL = """
+WITH s AS (SELECT *, lag(received_at) OVER (PARTITION BY body ORDER BY received_at, request_id) AS prev FROM score_requests),
+g AS (SELECT *, sum(CASE WHEN epoch_us(received_at) - epoch_us(prev) <= 5000000 THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY body ORDER BY received_at, request_id) AS run FROM s)
+SELECT arg_min(request_id, row(received_at, request_id)) AS request_id, min(received_at) AS received_at,
+       arg_min(client_addr, row(received_at, request_id)) AS client_addr, body,
+       max(received_at) AS last_received_at, count(*) - 1 AS retry_count
+FROM g GROUP BY body, run
+"""

@@ -9,12 +9,12 @@ CASES = [
     (ledger, n) for n in ["transaction_velocity", "unusual_transactions", "trailing_counts", "amount_zscore",
                           "time_since_last_txn", "recent_activity", "daily_totals", "historical_baseline",
                           "velocity_flags", "user_hourly_stats", "sliding_velocity", "latest_features",
-                          "device_sharing_ledger", "card_testing_bursts"]
+                          "device_sharing_ledger", "card_testing_bursts", "compromised_merchants"]
 ] + [
     (topic, n) for n in ["classify_events", "valid_events", "quarantine_summary", "late_event_audit",
                          "stored_transactions"]
 ] + [
-    (requests, n) for n in ["validate_requests", "calendar_amount_features", "enrich_with_latest", "baseline_lookup"]
+    (requests, n) for n in ["validate_requests", "calendar_amount_features", "enrich_with_latest", "baseline_lookup", "request_retry_collapse"]
 ] + [
     (scores, n) for n in ["risk_tiers", "average_precision", "canary_promotion", "threshold_sweep", "business_impact",
                           "alert_rates", "score_histogram", "latency_quantiles", "rolling_precision", "sustained_alerts",

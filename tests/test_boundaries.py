@@ -15,6 +15,7 @@ from cardwatch.operators import events as E
 from cardwatch.operators import graph as G
 from cardwatch.operators import metrics as Q
 from cardwatch.operators import monitor as M
+from cardwatch.operators import requests as R
 from cardwatch.operators import velocity as V
 from cardwatch.operators import wide as W
 from cardwatch.plans import topic
@@ -290,3 +291,18 @@ def test_distinct_counts_follow_runs_of_each_value(spark):
         hour = [r for r in rows if t - dt.timedelta(hours=1) <= r[2] <= t]
         assert got[key] == (len(near), sum(r[3] for r in near), len({r[4] for r in near} - {None}),
                             len({r[5] for r in near} - {None}), len(hour))
+
+
+def test_retries_form_chains(spark):
+    """Random arrivals on whole and half seconds, so that many gaps are exactly five seconds."""
+    rng = random.Random(8)
+    rows = [(i, T0 + dt.timedelta(seconds=rng.randrange(400) / 2), f"10.0.0.{i}", rng.choice("abc") * (i % 2 + 1)) for i in range(120)]
+    expected, last = [], {}
+    for i, t, addr, body in sorted(rows, key=lambda r: (r[1], r[0])):
+        if body in last and t - last[body][4] <= dt.timedelta(seconds=5):
+            last[body][4:] = [t, last[body][5] + 1]
+        else:
+            last[body] = [i, t, addr, body, t, 0]
+            expected.append(last[body])
+    df = spark.createDataFrame(rows, "request_id long, received_at timestamp, client_addr string, body string")
+    assert sorted(map(list, R.collapse_retries(df).collect())) == sorted(expected)

@@ -79,3 +79,15 @@ def test_features_equal_counting_links(spark):
 def test_no_links(spark):
     none = spark.createDataFrame([(1, None, 1.0, 0, 1, 1), (None, "x", 1.0, 0, 1, 2)], ROWS)
     assert G.card_rings(G.graph_edges(none)).count() == 0
+
+
+def test_held_out_labels_reach_no_feature(spark):
+    rows = [(*r, i % 3) for i, r in enumerate(random_rows(4, cards=30, devices=20, rows=300))]
+    flipped = [(*r[:3], 1 - r[3], *r[4:]) if r[6] == 1 else r for r in rows]
+
+    def features(data):
+        found = G.held_out_graph_features(spark.createDataFrame(data, ROWS + ", fold int"), 1)
+        return sorted(found.select("TransactionID", *G.GRAPH_FEATURES).collect())
+
+    assert features(rows) == features(flipped)
+    assert len({r.device_fraud_rate for r in features(rows)}) > 2
