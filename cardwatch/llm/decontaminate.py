@@ -79,16 +79,20 @@ def passage_blocks(items: DataFrame, item_id: str, text: str, window: int, block
 
 
 class Postings:
-    """Positions of each word in one slice of documents, for the words that are asked for."""
+    """Positions of each word in one slice of documents, for the words that are asked for.
 
-    def __init__(self, hashes: np.ndarray, vocabulary: np.ndarray):
+    ``SLOP`` free positions follow each text, so that no word is near a place in another text.
+    """
+
+    def __init__(self, hashes: np.ndarray, vocabulary: np.ndarray, first: np.ndarray):
         order = np.argsort(hashes, kind="stable")
         ranked = hashes[order]
         self.low = np.searchsorted(ranked, vocabulary, "left")
         self.size = np.searchsorted(ranked, vocabulary, "right") - self.low
-        self.positions = order
+        self.first = first + SLOP * np.arange(len(first))
+        self.positions = (np.arange(len(hashes)) + SLOP * np.repeat(np.arange(len(first) - 1), np.diff(first)))[order]
         # Term and position as one sorted key, so that many lists are searched in one call.
-        self.span = len(hashes) + 2 * WINDOW + 2 * SLOP + 1
+        self.span = self.first[-1] + 2 * WINDOW + 4 * SLOP + 1
         term = np.repeat(np.arange(len(vocabulary)), self.size)
         self.keys = term * self.span + self.of(np.arange(len(vocabulary)))
 
@@ -107,7 +111,12 @@ class Postings:
 
 
 def find_passages(postings: Postings, passages: Passages, slop: int) -> tuple[np.ndarray, np.ndarray]:
-    """Windows and the positions at which they begin, each word at most ``slop`` from its place."""
+    """Windows and the positions at which they begin, each word at most ``slop`` from its place.
+
+    The rarest word may itself stand beside its place. So the other words are first
+    looked for at most twice as far from where it would put them, and only what is
+    left is tried with every beginning.
+    """
     none = np.zeros(0, np.int64)
     sizes = np.where(passages.terms >= 0, postings.size[passages.terms], np.iinfo(np.int64).max)
     windows = np.flatnonzero((sizes > 0).all(axis=1))
@@ -120,15 +129,21 @@ def find_passages(postings: Postings, passages: Passages, slop: int) -> tuple[np
     for step in range(1, passages.terms.shape[1]):
         offset = rarest[which, step]
         term = passages.terms[windows[which], offset]
-        keep = (begin >= -slop) & ((term < 0) | postings.has(term, begin + offset, slop))
+        keep = (term < 0) | postings.has(term, begin + offset, 2 * slop)
         which, begin = which[keep], begin[keep]
+    if slop:
+        which, begin = np.repeat(which, 2 * slop + 1), (begin[:, None] + np.arange(-slop, slop + 1)).ravel()
+        for offset in range(passages.terms.shape[1]):
+            term = passages.terms[windows[which], offset]
+            keep = (term < 0) | postings.has(term, begin + offset, slop)
+            which, begin = which[keep], begin[keep]
     return windows[which], begin
 
 
 def within_texts(begin: np.ndarray, length: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text in which each match begins, and whether it also ends there."""
+    """The text in which each match begins, and whether it also ends there; ``first`` as in ``Postings``."""
     text = np.searchsorted(first, begin, "right") - 1
-    return text, (begin >= 0) & (text < len(first) - 1) & (begin + length <= first[np.minimum(text + 1, len(first) - 1)])
+    return text, (begin >= 0) & (text < len(first) - 1) & (begin + length <= first[np.minimum(text + 1, len(first) - 1)] - SLOP)
 
 
 MATCH_FIELDS = [StructField("n_words", LongType()), StructField("covered", ArrayType(IntegerType())),
@@ -146,11 +161,11 @@ def _search(part: pa.RecordBatch, passages: Passages) -> list[pa.Array]:
     items = part.column("items").to_pylist()
     near_items = part.column("near_items").to_pylist()
     if total:
-        postings = Postings(words.hashes(), passages.vocabulary)
+        postings = Postings(words.hashes(), passages.vocabulary, first)
         for slop, found in ((SLOP, near_items), (0, items)):
             window, at = find_passages(postings, passages, slop)
-            text, whole = within_texts(at, passages.lengths[window], first)
-            window, at, text = window[whole], at[whole], text[whole]
+            text, whole = within_texts(at, passages.lengths[window], postings.first)
+            window, at, text = window[whole], at[whole] - SLOP * text[whole], text[whole]
             for pair in np.unique(text * len(passages.lengths) + window):
                 row, w = divmod(int(pair), len(passages.lengths))
                 names = [passages.names[i] for i in passages.items[passages.first[w]:passages.first[w + 1]]]

@@ -1,6 +1,7 @@
 """Benchmark matches against a plain search over the words, with odd rows."""
 
 import hashlib
+import random
 import re
 
 from cardwatch.llm import decontaminate as D
@@ -70,3 +71,32 @@ def test_only_contaminated_documents_go(spark):
     kept = D.drop_contaminated(docs, spark.createDataFrame(ITEMS, "item_id long, text string"))
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r[0] for r in expected(ROWS, ITEMS) if not r[-1])
+
+
+def near(text, items):
+    """Items of which all words of a passage occur near their places, from any beginning within the text."""
+    found, own = set(), words(text)
+    for item, passage in items:
+        whole = words(passage)
+        for at in range(max(len(whole) - 13, 0) + 1 if whole else 0):
+            part = whole[at:at + 13]
+            if any(all(w in own[max(b + i - D.SLOP, 0):b + i + D.SLOP + 1] for i, w in enumerate(part)) for b in range(len(own) - len(part) + 1)):
+                found.add(str(item))
+    return sorted(found)
+
+
+def test_near_matches_equal_a_plain_search_however_rows_are_batched(spark):
+    """Shuffled passages, and a passage of which the next document holds the last words."""
+    rng = random.Random(6)
+    items = [(i, " ".join(f"w{rng.randrange(30)}" for _ in range(rng.choice([3, 13, 16])))) for i in range(12)]
+    texts = []
+    for _, passage in items * 4:
+        moved = sorted(enumerate(passage.split()), key=lambda w: w[0] + rng.uniform(0, rng.choice([2, 5, 9])))
+        cut = rng.randrange(len(moved) + 1)
+        texts += [" ".join(w for _, w in moved[:cut]), " ".join(w for _, w in moved[cut:]), " ".join(["x", *(w for _, w in moved), "y"])]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    want = {i: near(text, items) for i, text in enumerate(texts)}
+    assert sum(map(bool, want.values())) > 20
+    for parts in (1, 7):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(parts)
+        assert {r["row"]["doc_id"]: r["near_items"] for r in D.match_items(docs, benchmark, ["doc_id"]).collect()} == want
