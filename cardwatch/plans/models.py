@@ -13,13 +13,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.features import MODEL_FEATURES, SERVING_VOCABULARY
+from cardwatch.functions.features import MODEL_FEATURES, SERVING_VOCABULARY, VELOCITY_FEATURES
 from cardwatch.ml import explain as X
 from cardwatch.ml import training as T
 from cardwatch.ml.scoring import score
 from cardwatch.operators import graph as G
 from cardwatch.operators import wide as W
-from cardwatch.operators.features import model_features as _model_features
+from cardwatch.operators.features import model_features as _model_features, serving_skew as _serving_skew
 from cardwatch.operators.metrics import average_precision, promotion_verdict
 from cardwatch.operators.sampling import stratified_folds
 from cardwatch.operators.velocity import sliding_windows
@@ -285,3 +285,27 @@ SELECT r.transaction_id, r.user_id, r.ts AS event_ts, r.amount, r.merchant_cat,
           AND t.ts < date_trunc('minute', r.ts) + INTERVAL 10 MINUTE) AS unique_countries_10m
 FROM r
 """
+
+
+def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per velocity feature, how far served values depart from those the model is trained on."""
+    return _serving_skew(read_table(spark, data_dir, "txn_ledger"))
+
+
+SERVING_SKEW_SQL = f"""
+WITH trained AS ({MODEL_FEATURES_SQL}),
+l AS (SELECT *, event_ts AT TIME ZONE 'UTC' AS ts FROM txn_ledger),
+newest AS (SELECT a.transaction_id, a.ts, a.user_id, max(b.ts) AS last
+           FROM l a LEFT JOIN l b ON a.user_id = b.user_id AND b.ts < a.ts GROUP BY ALL),
+served AS (SELECT n.transaction_id, n.ts, count(b.ts) AS txn_count_10m, coalesce(sum(b.amount), 0) AS total_amount_10m,
+                  count(DISTINCT b.merchant_cat) AS unique_merchants_10m, count(DISTINCT b.country) AS unique_countries_10m,
+                  1 AS velocity_ratio, 1 AS amount_spike_ratio, count(b.ts) AS txn_count_1h
+           FROM newest n LEFT JOIN l b ON n.user_id = b.user_id AND b.ts < n.ts AND date_trunc('minute', b.ts) = date_trunc('minute', n.last)
+           GROUP BY n.transaction_id, n.ts),
+pairs AS ({" UNION ALL ".join(
+    f"SELECT '{name}' AS feature, CAST(t.{name} AS DOUBLE) AS a, CAST(s.{name} AS DOUBLE) AS b "
+    "FROM trained t JOIN served s ON t.transaction_id = s.transaction_id AND t.event_ts = s.ts" for name in VELOCITY_FEATURES)})
+SELECT feature, count(*) AS rows, count(*) FILTER (WHERE abs(a - b) > 0.000001) AS differing,
+       avg(a) AS mean_training, avg(b) AS mean_serving, avg(abs(a - b)) AS mean_abs_difference
+FROM pairs GROUP BY feature
+"""

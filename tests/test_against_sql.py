@@ -26,7 +26,7 @@ CASES = [
 ] + [
     (drift, n) for n in ["psi", "drift_report", "hourly_drift"]
 ] + [
-    (models, n) for n in ["model_features", "training_export"]
+    (models, n) for n in ["model_features", "training_export", "serving_skew"]
 ]
 
 
