@@ -1,5 +1,7 @@
 """Each query against its reference SQL, run by DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from compare import assert_same, duck
@@ -41,9 +43,12 @@ def test_matches_sql(spark, sf001, con, module, name):
     assert_same(result, con.execute(getattr(module, name.upper() + "_SQL")).df())
 
 
-@pytest.mark.parametrize("name", ["transaction_velocity", "trailing_counts", "time_since_last_txn"])
-def test_odd_tables(spark, data_root, name):
+ODD = [(ledger, "transaction_velocity"), (ledger, "trailing_counts"), (ledger, "time_since_last_txn"), (ledger, "compromised_merchants"),
+       (requests, "request_retry_collapse"), (models, "serving_skew"), (topic, "late_event_audit")]
+
+
+@pytest.mark.parametrize("module,name", ODD, ids=[n for _, n in ODD])
+def test_odd_tables(spark, data_root, module, name):
     """The small copy with nulls, repeated rows and repeated keys gives the same answers."""
-    import os
     odd = os.path.join(data_root, "odd")
-    assert_same(getattr(ledger, name)(spark, odd), duck(odd).execute(getattr(ledger, name.upper() + "_SQL")).df())
+    assert_same(getattr(module, name)(spark, odd), duck(odd).execute(getattr(module, name.upper() + "_SQL")).df())
