@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.functions.timecols import MINUTE, shift
 from cardwatch.operators import requests as R
 from cardwatch.operators import velocity as V
 from cardwatch.operators.asof import asof_join
@@ -34,12 +35,19 @@ def canary_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_windows(valid_requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each valid request with its user's newest sliding window starting at or before receipt."""
-    windows = V.sliding_windows(ledger)
-    out = asof_join(valid_requests.select("request_id", "user_id", "received_at", *[
-                        c for c in valid_requests.columns if c not in ("request_id", "user_id", "received_at")]),
-                    windows, by=["user_id"], left_ts="received_at", right_ts="window_start",
-                    right_cols=["txn_count_10m", "total_amount_10m", "unique_merchants_10m", "unique_countries_10m"])
+    """Each valid request with its user's newest sliding window starting at or before receipt.
+
+    A window starts up to nine minutes before a row in it. So the newest minute
+    with a row up to nine minutes after receipt names the window, and only
+    windows named by a request are built.
+    """
+    minutes = ledger.select("user_id", F.date_trunc("minute", "event_ts").alias("_minute")).distinct()
+    named = asof_join(valid_requests.withColumn("_reach", shift("received_at", 9 * MINUTE)), minutes, by=["user_id"],
+                      left_ts="_reach", right_ts="_minute", right_cols=[])
+    start = F.when(F.col("_minute").isNotNull(), F.least("_minute", F.date_trunc("minute", "received_at")))
+    named = named.withColumn("window_start", start).drop("_reach", "_minute")
+    wanted = named.filter("window_start is not null").select("user_id", "window_start").distinct()
+    out = named.join(V.sliding_windows(ledger, wanted=wanted).drop("window_end"), ["user_id", "window_start"], "left")
     return (out.withColumn("found", F.col("window_start").isNotNull())
                .withColumn("txn_count_10m", F.coalesce("txn_count_10m", F.lit(0).cast("long")))
                .withColumn("total_amount_10m", F.coalesce("total_amount_10m", F.lit(0).cast("decimal(22,2)")))
