@@ -66,3 +66,18 @@ def test_rare_words_count_in_a_large_corpus(spark, monkeypatch):
 def test_empty_corpus(spark):
     assert scores(spark, []) == {}
     assert scores(spark, [(1, "a b", None)])[1].n_tokens == 2
+
+
+def test_texts_stay_in_place_when_joined_with_few_labels(spark, tmp_path, monkeypatch):
+    """Even where Spark would not broadcast by itself."""
+    spark.createDataFrame([(i, f"some words {i}") for i in range(20)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = D.document_domain_scores(spark, str(tmp_path))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        monkeypatch.setattr(D, "BROADCAST_IDS", 0)
+        assert sorted(found.collect()) == sorted(D.document_domain_scores(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
