@@ -41,6 +41,7 @@ SHORT = 64
 BATCH = 20_000
 PAIR_SLOTS = 1 << 21
 SEEN_BITS = np.uint64(42)
+NO_PIECE = float("-inf")
 
 
 class Pieces:
@@ -66,6 +67,8 @@ class Pieces:
         self.byte = [byte.get(b, unknown) for b in range(256)]
         self.decoded = [bytes([int(p.piece[3:5], 16)]) if p.type == kinds.BYTE else p.piece.replace(SPACE, " ").encode()
                         if p.type in (kinds.NORMAL, kinds.USER_DEFINED) else b"" for p in proto.pieces]
+        self.decoded_first = np.cumsum([0, *map(len, self.decoded)], dtype=np.int32)
+        self.decoded_data = np.frombuffer(b"".join(self.decoded), np.uint8)
         # Where no piece mixes letters with other characters, all paths meet between them.
         signs = "".join(sorted({re.escape(c) for p in self.ids for c in p if c.isalnum() and not c.isalpha() and not c.isdecimal()}))
         parts = re.compile(rf"{SPACE}*[^\W\d_{signs}]+|{SPACE}*(?:[^\w{SPACE}]|[\d_{signs}])+|{SPACE}+")
@@ -94,12 +97,16 @@ class Pieces:
 
     def merge(self, text: str) -> list[str]:
         """Join the best-scoring neighbours, leftmost first, until none can be joined."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda i: self.score.get(parts[i] + parts[i + 1], -np.inf))
-            if parts[best] + parts[best + 1] not in self.score:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
+        parts, score = list(text), self.score.get
+        scores = [score(a + b, NO_PIECE) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > NO_PIECE:
+            at = scores.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], NO_PIECE)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], NO_PIECE)
         return parts
 
     def neighbours(self, left: str, right: str) -> bool:
@@ -151,12 +158,14 @@ class Pieces:
         """``neighbours`` for arrays of ids; the id after the last stands for the start of a word."""
         keys = (left * (len(self.names) + 1) + right + 1).astype(np.uint64)
         slots = (mix(keys) & np.uint64(PAIR_SLOTS - 1)).astype(np.int64)
-        new = np.unique(keys[self.pair_keys[slots] != keys])
-        if len(new):
-            sides = zip(*(x.tolist() for x in np.divmod(new - np.uint64(1), np.uint64(len(self.names) + 1))))
-            slot = (mix(new) & np.uint64(PAIR_SLOTS - 1)).astype(np.int64)
-            self.pair_fits[slot] = [self.neighbours(self.names[a] if a < len(self.names) else "", self.names[b]) for a, b in sides]
-            self.pair_keys[slot] = new
+        new = keys[self.pair_keys[slots] != keys]
+        if not len(new):
+            return self.pair_fits[slots]
+        new = np.unique(new)
+        sides = zip(*(x.tolist() for x in np.divmod(new - np.uint64(1), np.uint64(len(self.names) + 1))))
+        slot = (mix(new) & np.uint64(PAIR_SLOTS - 1)).astype(np.int64)
+        self.pair_fits[slot] = [self.neighbours(self.names[a] if a < len(self.names) else "", self.names[b]) for a, b in sides]
+        self.pair_keys[slot] = new
         hit = self.pair_keys[slots] == keys
         fits = self.pair_fits[slots]
         for i in np.flatnonzero(~hit):  # two new pairs took the same slot
@@ -172,7 +181,7 @@ class Pieces:
         pieces, hashes = [], np.zeros(len(codes), np.uint64)
         for seen, table, ids in self.tables:
             hashes = np.concatenate([[np.uint64(0)], hashes[:-1]]) * SPREAD + codes
-            piece = np.full(len(codes), -1)
+            piece = np.full(len(codes), -1, np.int32)
             some = np.flatnonzero(seen[hashes >> SEEN_BITS])
             if len(table):
                 at = np.minimum(np.searchsorted(table, hashes[some]), len(table) - 1)
@@ -188,9 +197,9 @@ class Pieces:
             ends = first[order[:np.searchsorted(-size[order], -position, "right")]] + position - 1
             best = np.full(len(ends), -np.inf)
             for length in range(1, min(position, self.longest) + 1):
-                some = np.flatnonzero((pieces[length - 1][ends] >= 0) & (not self.merges or last[ends] < 0))
-                end = ends[some]
-                piece = pieces[length - 1][end]
+                piece = pieces[length - 1][ends]
+                some = np.flatnonzero(piece >= 0)
+                end, piece = ends[some], piece[some]
                 before = last[end - length] if length < position else np.full(len(end), len(self.names))
                 if self.merges:
                     good = self.fit(before, piece)
@@ -199,6 +208,10 @@ class Pieces:
                     good = score > best[some]
                     best[some[good]] = total[end[good]] = score[good]
                 last[end[good]], back[end[good]] = piece[good], length
+                if self.merges:  # these have their only path
+                    ends = np.delete(ends, some[good])
+                    if not len(ends):
+                        break
         at, row, steps = (first + size - 1)[order], order, []
         while len(row):
             steps.append((row, last[at]))
@@ -210,8 +223,8 @@ class Pieces:
         found = np.zeros(edges[-1], np.int32)
         for step, (row, ids) in enumerate(steps):
             found[edges[row + 1] - 1 - step] = ids
-        data = found.tobytes()
-        return [data[4 * a:4 * b] if ok else self.word_ids(w) for a, b, ok, w in zip(edges, edges[1:], plain, words)]
+        data, edges = found.tobytes(), (4 * edges).tolist()
+        return [data[a:b] if ok else self.word_ids(w) for a, b, ok, w in zip(edges, edges[1:], plain.tolist(), words)]
 
     def word_ids(self, word: str) -> bytes:
         """The ids of a word as 32-bit integers; a character outside the vocabulary becomes its bytes."""
@@ -254,6 +267,18 @@ class Pieces:
         text = b"".join(map(self.decoded.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
+    def restored(self, ids: list[np.ndarray], texts: list[str]) -> list[bool]:
+        """Whether decoding gives each text back; all are decoded at once."""
+        flat = np.concatenate([np.zeros(0, np.int32), *ids])
+        first = self.decoded_first[flat]
+        size = self.decoded_first[flat + 1] - first
+        ends = np.cumsum(size, dtype=np.int64)
+        place = np.repeat(first - (ends - size), size) + np.arange(size.sum())
+        data = self.decoded_data[place].tobytes()
+        edges = np.concatenate([[0], ends])[np.cumsum([0, *map(len, ids)])].tolist()
+        skip = len(self.prefix)
+        return [data[a + skip if data[a:a + 1] == b" " else a:b] == text.encode() for a, b, text in zip(edges, edges[1:], texts)]
+
 
 @lru_cache(maxsize=2)
 def load_pieces(model: bytes) -> Pieces:
@@ -280,8 +305,8 @@ def encode_texts(docs: DataFrame, model: bytes, keep: list[str], text: str = "te
         pieces = load_pieces(sent.value)
         values = [t or "" for t in texts.to_pylist()]
         ids = pieces.encode_all(values)
-        restored = [pieces.decode(i) == t for i, t in zip(ids, values)]
-        return [split_at(np.cumsum([0, *map(len, ids)]), np.concatenate([np.zeros(0, np.int32), *ids])), pa.array(restored, pa.bool_())]
+        return [split_at(np.cumsum([0, *map(len, ids)]), np.concatenate([np.zeros(0, np.int32), *ids])),
+                pa.array(pieces.restored(ids, values), pa.bool_())]
 
     return map_texts(docs, text, encode, [StructField("ids", ArrayType(IntegerType())), StructField("restored", BooleanType())], keep)
 

@@ -59,3 +59,11 @@ def test_table(spark, model):
     back = T.decode_ids(out, model).select("row.text", "decoded").collect()
     assert all((r.text or "") == r.decoded for r in back)
     assert T.encode_texts(docs.limit(0), model, ["doc_id"]).count() == 0
+
+
+def test_all_texts_are_decoded_at_once(model):
+    pieces = T.Pieces(model)
+    texts = [*TEXTS, "a mark \u2581 of its own", "", " leading"]
+    ids = pieces.encode_all(texts)
+    assert pieces.restored(ids, texts) == [pieces.decode(i) == t for i, t in zip(ids, texts)]
+    assert pieces.restored(ids, texts).count(False) == 1 and pieces.restored([], []) == []
