@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField
 
-from cardwatch.llm.text import map_texts, mix, split_at
+from cardwatch.llm.text import FREE, map_texts, mix, split_at
 from cardwatch.sources.tables import read_table
 
 SPACE = "▁"
@@ -286,6 +286,9 @@ def load_pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+FREE[__name__] = load_pieces.cache_clear
+
+
 def read_model(path: str | None) -> bytes:
     """A model file; by default the one in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:

@@ -3,11 +3,14 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql.types import LongType, StructField
 from sentencepiece import sentencepiece_model_pb2
 
 from cardwatch.llm import tokenize as T
+from cardwatch.llm.text import free_others, map_texts
 
 TEXTS = ["", "a", " ", "   two  spaces ", "Hello world, it's 2024!\nNew\n\nline\ttab", "naïve Größe señor œuvre 漢字 😀 \x00", "ththndst*** ABC!!",
          "    def f(x):\n        return x", "zzzz" * 300, "the" * 500, "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "é" * 40, " " * 100]
@@ -67,3 +70,20 @@ def test_all_texts_are_decoded_at_once(model):
     ids = pieces.encode_all(texts)
     assert pieces.restored(ids, texts) == [pieces.decode(i) == t for i, t in zip(ids, texts)]
     assert pieces.restored(ids, texts).count(False) == 1 and pieces.restored([], []) == []
+
+
+def test_tasks_of_other_modules_free_remembered_words(model):
+    T.load_pieces(model).encode("some words")
+    free_others(T.__name__)
+    assert T.load_pieces.cache_info().currsize
+    free_others("another")
+    assert not T.load_pieces.cache_info().currsize
+
+
+def test_worker_frees_words_before_another_kind_of_task(spark, model):
+    """The same Python worker encodes texts first and then describes them for another purpose."""
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string").coalesce(1)
+    T.encode_texts(docs, model, ["doc_id"]).collect()
+    held = lambda texts: [pa.array([T.load_pieces.cache_info().currsize] * len(texts), pa.int64())]
+    held.__module__ = "another"
+    assert map_texts(docs, "text", held, [StructField("held", LongType())], []).first()["held"] == 0
